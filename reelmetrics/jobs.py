@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmetrics.plans import reports
+from reelmetrics.plans import analytics, dimensions, quality, reports, splits
 from reelmetrics.sources.tables import RatingsWarehouse
 
 
@@ -103,3 +103,133 @@ def top_films_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def polarizing_films(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return reports.polarizing_films(w.ratings, w.films)
+
+
+# Dimensions ----------------------------------------------------------------
+
+def film_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return dimensions.film_dimension(w.films, w.genres)
+
+
+def film_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return dimensions.film_genres(w.films, w.genres)
+
+
+def viewer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.viewer_dimension(_wh(spark, data_dir).viewers)
+
+
+# Descriptive statistics ----------------------------------------------------
+
+def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.item_rating_stats(_wh(spark, data_dir).ratings)
+
+
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.genre_rating_stats(w.ratings, w.films, w.genres)
+
+
+def monthly_film_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_film_popularity(_wh(spark, data_dir).ratings)
+
+
+def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.genre_monthly_trend(w.ratings, w.films, w.genres)
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.user_activity_summary(_wh(spark, data_dir).ratings)
+
+
+def film_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.film_rating_histogram(_wh(spark, data_dir).ratings)
+
+
+def rating_year_vs_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.rating_year_vs_release_year(w.ratings, w.films)
+
+
+def film_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.film_cumulative_counts(_wh(spark, data_dir).ratings)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_retention(_wh(spark, data_dir).ratings)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.user_sessions(_wh(spark, data_dir).ratings)
+
+
+def genre_share_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.genre_share_by_gender(w.ratings, w.films, w.genres, w.viewers)
+
+
+def occupation_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.occupation_genre_lift(w.ratings, w.films, w.genres, w.viewers)
+
+
+def rating_cube_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.rating_cube_by_demographics(w.ratings, w.viewers)
+
+
+# Data quality --------------------------------------------------------------
+
+def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.validate_ratings(w.ratings, w.films, w.viewers)
+
+
+def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.quarantine_ratings(w.ratings, w.films, w.viewers)
+
+
+def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_rating_per_pair(_wh(spark, data_dir).ratings)
+
+
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.dangling_references(w.ratings, w.films, w.viewers)
+
+
+def title_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.title_namesakes(_wh(spark, data_dir).films)
+
+
+def film_catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.film_catalog_issues(_wh(spark, data_dir).films)
+
+
+def viewer_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.viewer_issues(w.viewers, w.occupations)
+
+
+def unrated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.unrated_films(w.films, w.ratings)
+
+
+def inactive_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return quality.inactive_viewers(w.viewers, w.ratings)
+
+
+# Splits --------------------------------------------------------------------
+
+def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.kfold_split(_wh(spark, data_dir).ratings)
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.holdout_split(_wh(spark, data_dir).ratings)

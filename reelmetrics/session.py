@@ -6,6 +6,8 @@ The library never creates its own session for a job: callers pass one in.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join strategy,
@@ -35,6 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write there, so it must be a
     folder every executor can reach (HDFS, object storage, a shared mount).
+    Only a local-mode session, whose tasks all run on one machine, gets a
+    private folder when none is configured.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
@@ -42,7 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "that all executors can reach")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "that all executors can reach")
+        # In local mode every task runs on this machine, so a private folder is shared by all of them.
+        configured = tempfile.mkdtemp(prefix="reelmetrics-checkpoints-")
+        spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.sparkContext.getCheckpointDir() or configured
     return configured.rstrip("/")
