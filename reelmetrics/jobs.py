@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmetrics.plans import analytics, dimensions, quality, reports, splits
+from reelmetrics.functions.columns import genre_lookup
+from reelmetrics.plans import analytics, dimensions, ingest, quality, reports, splits
+from reelmetrics.sources import deliveries
 from reelmetrics.sources.tables import RatingsWarehouse
 
 
@@ -233,3 +235,50 @@ def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.holdout_split(_wh(spark, data_dir).ratings)
+
+
+# Deliveries ----------------------------------------------------------------
+
+def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.parse_rating_lines(_wh(spark, data_dir).rating_lines)
+
+
+def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.rating_line_rejects(_wh(spark, data_dir).rating_lines)
+
+
+def parse_film_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return deliveries.parse_film_lines(w.film_lines, genre_lookup(w.genres))
+
+
+def parse_viewer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.parse_viewer_lines(_wh(spark, data_dir).viewer_lines)
+
+
+def merge_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return ingest.merge_new_ratings(w.ratings, w.rating_lines)
+
+
+def upsert_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return ingest.upsert_films(w.films, w.film_lines, w.genres)
+
+
+def upsert_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return ingest.upsert_viewers(w.viewers, w.viewer_lines)
+
+
+def viewer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.viewer_change_history(_wh(spark, data_dir).viewer_lines)
+
+
+def late_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.late_delivery_monitor(_wh(spark, data_dir).rating_lines)
+
+
+def incremental_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return ingest.incremental_item_stats(w.ratings, w.rating_lines)
