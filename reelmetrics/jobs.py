@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.functions.columns import genre_lookup
-from reelmetrics.plans import analytics, dimensions, ingest, quality, reports, splits
+from reelmetrics.plans import analytics, batch, dimensions, ingest, quality, reports, splits
 from reelmetrics.sources import deliveries
 from reelmetrics.sources.tables import RatingsWarehouse
 
@@ -107,6 +107,21 @@ def polarizing_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.polarizing_films(w.ratings, w.films)
 
 
+def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return batch.all_reports(w.ratings, w.films, w.genres, w.viewers)
+
+
+def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return batch.report_documents(w.ratings, w.films, w.genres, w.viewers)
+
+
+def top_genres_by_user_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return batch.top_genres_by_user_text(w.ratings, w.films, w.genres)
+
+
 # Dimensions ----------------------------------------------------------------
 
 def film_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
