@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.functions.columns import genre_lookup
-from reelmetrics.plans import analytics, batch, dimensions, ingest, quality, reports, splits
+from reelmetrics.plans import (
+    analytics, approx, batch, dimensions, ingest, models, quality, reports, similarity, splits,
+)
 from reelmetrics.sources import deliveries
 from reelmetrics.sources.tables import RatingsWarehouse
 
@@ -297,3 +299,49 @@ def late_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return ingest.incremental_item_stats(w.ratings, w.rating_lines)
+
+
+# Models and similarity -----------------------------------------------------
+
+def baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.baseline_biases(_wh(spark, data_dir).ratings)
+
+
+def fold_rmse_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fold_rmse_baseline(_wh(spark, data_dir).ratings)
+
+
+def iterative_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.iterative_bias_fit(_wh(spark, data_dir).ratings)
+
+
+def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_test_ratings(_wh(spark, data_dir).ratings)
+
+
+def film_similarity_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.film_similarity_top_k(_wh(spark, data_dir).ratings)
+
+
+def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    neighbours = similarity.film_similarity_top_k(w.ratings, k=20)
+    return models.recommend_films(w.ratings, w.films, neighbours)
+
+
+def approx_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.approx_similar_films(_wh(spark, data_dir).ratings)
+
+
+# Approximate statistics ----------------------------------------------------
+
+def approx_distinct_raters_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_raters_by_film(_wh(spark, data_dir).ratings)
+
+
+def user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.user_activity_quantiles(_wh(spark, data_dir).ratings)
+
+
+def approx_heavy_hitter_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_films(_wh(spark, data_dir).ratings)
