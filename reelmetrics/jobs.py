@@ -15,6 +15,7 @@ from reelmetrics.plans import (
     analytics, approx, batch, dimensions, ingest, models, quality, reports, similarity, splits,
 )
 from reelmetrics.sources import deliveries
+from reelmetrics.streaming import deliveries as streams
 from reelmetrics.sources.tables import RatingsWarehouse
 
 
@@ -345,3 +346,28 @@ def user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_hitter_films(_wh(spark, data_dir).ratings)
+
+
+# Streaming -----------------------------------------------------------------
+# Each run streams the delivered-line table of ``data_dir`` through the job's
+# micro-batch handler into a new folder under the session's checkpoint folder
+# and returns the state after the last batch.
+
+def streaming_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_rating_ingest(spark, data_dir)
+
+
+def streaming_daily_film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_daily_film_counts(spark, data_dir)
+
+
+def streaming_top_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_top_films(spark, data_dir)
+
+
+def streaming_last_genres_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_last_genres_by_user(spark, data_dir)
+
+
+def streaming_film_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.streaming_film_upserts(spark, data_dir)
