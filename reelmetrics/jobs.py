@@ -201,6 +201,11 @@ def rating_cube_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.rating_cube_by_demographics(w.ratings, w.viewers)
 
 
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.genre_cooccurrence(w.films, w.genres)
+
+
 # Data quality --------------------------------------------------------------
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,3 +174,22 @@ def rating_cube_by_demographics(ratings: DataFrame, viewers: DataFrame) -> DataF
                  F.sum("s").cast("long").alias("_sum")))
     return cube.select("grouping_id", "age_band", "gender", "occupation", "rating_count",
                        mean(F.col("_sum"), F.col("rating_count")).alias("avg_rating"))
+
+
+def genre_cooccurrence(films: DataFrame, genres: DataFrame) -> DataFrame:
+    """How many films carry each pair of genres (genre_a has the smaller genre id).
+
+    A film's genre set has at most 19 entries, so its pairs are generated
+    inside its own row (at most 171) instead of by a self-join.
+    """
+    from reelmetrics.plans.dimensions import film_genres
+
+    sets = (film_genres(films, genres)
+            .groupBy("item_id")
+            .agg(F.array_sort(F.collect_set(F.struct("genre_id", "genre"))).alias("g")))
+    pairs = F.flatten(F.transform(
+        "g", lambda x, i: F.transform(F.slice("g", i + 2, 19), lambda y: F.struct(
+            x["genre"].alias("genre_a"), y["genre"].alias("genre_b")))))
+    return (sets.select(F.explode(pairs).alias("p"))
+            .groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b"))
+            .agg(F.count(F.lit(1)).alias("film_count")))
