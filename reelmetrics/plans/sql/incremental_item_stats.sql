@@ -10,9 +10,9 @@ split AS (
 ),
 typed AS (
   SELECT *,
-         CASE WHEN regexp_full_match(f[1], '[0-9]+') AND length(ltrim(f[1], '0')) <= 18 THEN CAST(f[1] AS BIGINT) END AS u,
-         CASE WHEN regexp_full_match(f[2], '[0-9]+') AND length(ltrim(f[2], '0')) <= 18 THEN CAST(f[2] AS BIGINT) END AS i,
-         CASE WHEN regexp_full_match(f[3], '[0-9]+') AND length(ltrim(f[3], '0')) <= 1 THEN CAST(f[3] AS INTEGER) END AS r,
+         CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS u,
+         CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS i,
+         CASE WHEN regexp_full_match(f[3], '[0-9]+') AND TRY_CAST(f[3] AS BIGINT) BETWEEN 1 AND 5 THEN CAST(f[3] AS INTEGER) END AS r,
          CASE WHEN regexp_full_match(f[4], '[0-9]+') AND length(f[4]) <= 10 THEN CAST(f[4] AS BIGINT) END AS t
   FROM split
 ),
