@@ -74,6 +74,19 @@ def release_year(release_date: Column) -> Column:
     return F.when(tail.rlike(r"\A[0-9]{4}\z"), tail).otherwise(F.lit("unknown"))
 
 
+def legacy_release_year(release_date: Column) -> Column:
+    """The year label as the original reports computed it: characters 7-10 of the date.
+
+    For 'dd-Mon-yyyy' that is '-yyy' (a decade fragment such as '-199'); a
+    one-digit day gives the real year. Dates of at most one character are
+    'unknown', and dates of 2 to 9 characters stop the job, as they did there.
+    """
+    d = F.coalesce(release_date, F.lit(""))
+    return (F.when(F.length(d) <= 1, F.lit("unknown"))
+            .when(F.length(d) < 10, F.raise_error(F.concat(F.lit("release date too short for a year: "), d)))
+            .otherwise(F.substring(d, 7, 4)))
+
+
 def empty_if_null(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
 

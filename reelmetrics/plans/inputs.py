@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.columns import (
-    age_band, empty_if_null, genre_entries, genre_lookup, release_year,
+    age_band, empty_if_null, genre_entries, genre_lookup, legacy_release_year, release_year,
 )
 
 
@@ -24,12 +24,14 @@ def rating_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
-def film_catalog(films: DataFrame, genres: DataFrame | None = None) -> DataFrame:
+def film_catalog(films: DataFrame, genres: DataFrame | None = None, legacy_year: bool = False) -> DataFrame:
     """One row per film id: item_id, title, release_date, release_year, genre_entries.
 
     Repeated catalogue rows collapse (rows sharing an id are copies). Null
     strings read as ''. ``genre_entries`` is an array of struct(genre_id,
     genre) in genre_id order; it is empty when no genres table is given.
+    ``legacy_year`` labels years the way the original reports did (see
+    ``legacy_release_year``).
     """
     lookup = genre_lookup(genres) if genres is not None else []
     distinct = films.select("item_id", "title", "release_date", "flags").dropDuplicates(["item_id"])
@@ -37,7 +39,7 @@ def film_catalog(films: DataFrame, genres: DataFrame | None = None) -> DataFrame
         "item_id",
         empty_if_null(F.col("title")).alias("title"),
         empty_if_null(F.col("release_date")).alias("release_date"),
-        release_year(F.col("release_date")).alias("release_year"),
+        (legacy_release_year if legacy_year else release_year)(F.col("release_date")).alias("release_year"),
         genre_entries(F.col("flags"), lookup).alias("genre_entries"),
     )
 

@@ -13,6 +13,12 @@ by their UTF-8 bytes, so 'unknown' sorts after 'Western'.
 Film-keyed reports (``top_films``, ``top_films_by_genre``,
 ``top_films_by_year``) keep namesake films apart; title-keyed reports (age,
 gender, occupation, release year and genre) merge them.
+
+``legacy=True`` reproduces three behaviours of the original reporting job for
+users who need its numbers unchanged: the gender and occupation film reports
+rank by each other's metric (best-rated by count, most-discussed by mean),
+the genres-by-occupation report groups by gender, and release years are
+characters 7-10 of the date (a decade fragment such as '-199').
 """
 
 from __future__ import annotations
@@ -44,6 +50,7 @@ class ReportInputs:
     films: DataFrame
     genres: DataFrame | None = None
     viewers: DataFrame | None = None
+    legacy: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name, build):
@@ -57,7 +64,7 @@ class ReportInputs:
 
     @property
     def catalog(self) -> DataFrame:
-        return self._get("catalog", lambda: film_catalog(self.films, self.genres))
+        return self._get("catalog", lambda: film_catalog(self.films, self.genres, legacy_year=self.legacy))
 
     @property
     def item_stats(self) -> DataFrame:
@@ -145,9 +152,9 @@ def top_films_by_year_from(inputs: ReportInputs, k: int = 5) -> DataFrame:
     return ranked.select("release_year", "rank", "item_id", "title", "avg_rating")
 
 
-def top_films_by_year(ratings, films, k: int = 5) -> DataFrame:
+def top_films_by_year(ratings, films, k: int = 5, legacy: bool = False) -> DataFrame:
     """For each release year ('unknown' included), the k films with the highest mean."""
-    return top_films_by_year_from(ReportInputs(ratings, films), k)
+    return top_films_by_year_from(ReportInputs(ratings, films, legacy=legacy), k)
 
 
 def top_films_min_count(ratings, films, k: int = 10, m: int = 50) -> DataFrame:
@@ -257,24 +264,32 @@ def top_films_by_age(ratings, films, viewers, k: int = 5) -> DataFrame:
     return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "age_band", BY_MEAN, k)
 
 
-def top_films_by_gender(ratings, films, viewers, k: int = 5) -> DataFrame:
+def _swap(by: str, legacy: bool) -> str:
+    if not legacy:
+        return by
+    return BY_COUNT if by == BY_MEAN else BY_MEAN
+
+
+def top_films_by_gender(ratings, films, viewers, k: int = 5, legacy: bool = False) -> DataFrame:
     """For each gender value as stored, the k titles with the highest mean rating."""
-    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "gender", BY_MEAN, k)
+    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "gender", _swap(BY_MEAN, legacy), k)
 
 
-def most_discussed_films_by_gender(ratings, films, viewers, k: int = 5) -> DataFrame:
+def most_discussed_films_by_gender(ratings, films, viewers, k: int = 5, legacy: bool = False) -> DataFrame:
     """For each gender value as stored, the k titles with the most rating rows."""
-    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "gender", BY_COUNT, k)
+    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "gender", _swap(BY_COUNT, legacy), k)
 
 
-def top_films_by_occupation(ratings, films, viewers, k: int = 5) -> DataFrame:
+def top_films_by_occupation(ratings, films, viewers, k: int = 5, legacy: bool = False) -> DataFrame:
     """For each occupation as stored, the k titles with the highest mean rating."""
-    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "occupation", BY_MEAN, k)
+    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "occupation",
+                                 _swap(BY_MEAN, legacy), k)
 
 
-def most_discussed_films_by_occupation(ratings, films, viewers, k: int = 5) -> DataFrame:
+def most_discussed_films_by_occupation(ratings, films, viewers, k: int = 5, legacy: bool = False) -> DataFrame:
     """For each occupation as stored, the k titles with the most rating rows."""
-    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "occupation", BY_COUNT, k)
+    return films_by_segment_from(ReportInputs(ratings, films, None, viewers), "occupation",
+                                 _swap(BY_COUNT, legacy), k)
 
 
 def most_discussed_genres_by_gender(ratings, films, genres, viewers, k: int = 5) -> DataFrame:
@@ -282,9 +297,14 @@ def most_discussed_genres_by_gender(ratings, films, genres, viewers, k: int = 5)
     return genres_by_segment_from(ReportInputs(ratings, films, genres, viewers), "gender", BY_COUNT, k)
 
 
-def most_discussed_genres_by_occupation(ratings, films, genres, viewers, k: int = 5) -> DataFrame:
+def most_discussed_genres_by_occupation(ratings, films, genres, viewers, k: int = 5,
+                                        legacy: bool = False) -> DataFrame:
     """For each occupation as stored, the k genres with the most rating rows."""
-    return genres_by_segment_from(ReportInputs(ratings, films, genres, viewers), "occupation", BY_COUNT, k)
+    inputs = ReportInputs(ratings, films, genres, viewers)
+    if legacy:
+        by_gender = genres_by_segment_from(inputs, "gender", BY_COUNT, k)
+        return by_gender.withColumnRenamed("gender", "occupation")
+    return genres_by_segment_from(inputs, "occupation", BY_COUNT, k)
 
 
 def top_genres_by_age_band(ratings, films, genres, viewers, k: int = 5) -> DataFrame:
@@ -305,10 +325,10 @@ def top_films_by_year_genre_from(inputs: ReportInputs, k: int = 5) -> DataFrame:
     return ranked.select("year_genre", "rank", "title", "avg_rating", "rating_count")
 
 
-def top_films_by_year_genre(ratings, films, genres, k: int = 5) -> DataFrame:
+def top_films_by_year_genre(ratings, films, genres, k: int = 5, legacy: bool = False) -> DataFrame:
     """For each '<release year> <genre>' label, the k titles with the highest mean.
 
     Films are aggregated first, then their sums and counts are added up per
     title within a label, so namesakes with the same label merge.
     """
-    return top_films_by_year_genre_from(ReportInputs(ratings, films, genres), k)
+    return top_films_by_year_genre_from(ReportInputs(ratings, films, genres, legacy=legacy), k)
