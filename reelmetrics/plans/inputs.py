@@ -27,14 +27,16 @@ def rating_rows(ratings: DataFrame) -> DataFrame:
 def film_catalog(films: DataFrame, genres: DataFrame | None = None, legacy_year: bool = False) -> DataFrame:
     """One row per film id: item_id, title, release_date, release_year, genre_entries.
 
-    Repeated catalogue rows collapse (rows sharing an id are copies). Null
-    strings read as ''. ``genre_entries`` is an array of struct(genre_id,
+    Repeated catalogue rows collapse: rows sharing an id are copies of each
+    other, so distinct (id, title, date, flags) rows are one row per film, and
+    a distinct over key columns only needs a hash aggregate. Null strings
+    read as ''. ``genre_entries`` is an array of struct(genre_id,
     genre) in genre_id order; it is empty when no genres table is given.
     ``legacy_year`` labels years the way the original reports did (see
     ``legacy_release_year``).
     """
     lookup = genre_lookup(genres) if genres is not None else []
-    distinct = films.select("item_id", "title", "release_date", "flags").dropDuplicates(["item_id"])
+    distinct = films.select("item_id", "title", "release_date", "flags").distinct()
     return distinct.select(
         "item_id",
         empty_if_null(F.col("title")).alias("title"),
