@@ -94,3 +94,73 @@ def group_positions(df: DataFrame, group: Sequence[str], order: str, bucket_widt
     joined = numbered.join(offsets, [*group, "_bucket"])
     return (joined.withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def order_statistics(df: DataFrame, key: str, ranks: Sequence[int], buckets: int = 1024,
+                     collect_below: int = 10000) -> dict[int, int]:
+    """Exact values of ``key`` at the given 1-based ranks (ascending), without sorting the table.
+
+    ``key`` must be an integer column, unique and never null (a line number,
+    for example). Each pass counts, in one aggregation, how many rows fall in
+    each of ``buckets`` equal-width slices of every still-open interval, then
+    narrows each interval to the slice holding its rank. Unique integers put
+    at most ``width`` rows in a slice of that width, so every pass shrinks the
+    candidates by about ``buckets`` times; once an interval holds fewer than
+    ``collect_below`` rows its keys are fetched and the rank read off. Each
+    pass reads only the key column and, after the first, only the row groups
+    whose statistics overlap an open interval.
+    """
+    wanted = sorted({int(r) for r in ranks})
+    if not wanted:
+        return {}
+    k = F.col(key)
+    bounds = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(F.lit(1)).alias("n")).collect()[0]
+    if bounds["n"] == 0:
+        raise ValueError("no rows to select from")
+    if wanted[0] < 1 or wanted[-1] > bounds["n"]:
+        raise ValueError(f"ranks must lie in 1..{bounds['n']}")
+    # Open searches: rank -> (lo exclusive, hi inclusive, rows at or below lo).
+    open_: dict[int, tuple[int, int, int]] = {r: (bounds["lo"] - 1, bounds["hi"], 0) for r in wanted}
+    found: dict[int, int] = {}
+    while open_:
+        intervals = sorted(set(open_.values()))
+        sizes: dict[int, list[tuple[int, int]]] = {}
+        # Intervals small enough by width can be fetched straight away.
+        small = [iv for iv in intervals if iv[1] - iv[0] <= collect_below]
+        large = [iv for iv in intervals if iv[1] - iv[0] > collect_below]
+        if small:
+            cond = None
+            for lo, hi, _ in small:
+                c = (k > lo) & (k <= hi)
+                cond = c if cond is None else (cond | c)
+            values = sorted(r[0] for r in df.where(cond).select(k).collect())
+            for rank, (lo, hi, below) in list(open_.items()):
+                if (lo, hi, below) in small:
+                    inside = [v for v in values if lo < v <= hi]
+                    found[rank] = inside[rank - below - 1]
+                    del open_[rank]
+        if not large:
+            continue
+        parts = []
+        for idx, (lo, hi, _) in enumerate(large):
+            width = -(-(hi - lo) // buckets)
+            parts.append(F.when((k > lo) & (k <= hi),
+                                F.struct(F.lit(idx).alias("iv"),
+                                         F.floor((k - F.lit(lo) - 1) / F.lit(width)).cast("long").alias("b"))))
+        tagged = df.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("t"))
+        counts = tagged.groupBy("t.iv", "t.b").agg(F.count(F.lit(1)).alias("n")).collect()
+        for idx, iv in enumerate(large):
+            sizes[idx] = sorted((r["b"], r["n"]) for r in counts if r["iv"] == idx)
+        for rank, (lo, hi, below) in list(open_.items()):
+            if (lo, hi, below) not in large:
+                continue
+            idx = large.index((lo, hi, below))
+            width = -(-(hi - lo) // buckets)
+            running = below
+            for b, n in sizes[idx]:
+                if running + n >= rank:
+                    new_lo = lo + b * width
+                    open_[rank] = (new_lo, min(hi, new_lo + width), running)
+                    break
+                running += n
+    return found

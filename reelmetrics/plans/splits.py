@@ -5,8 +5,9 @@
 * hold-out: each rater's ratings numbered ``start`` to ``stop`` (in ``seq``
   order) go to the test set, up to ``max_test`` rows overall.
 
-Positions are computed with the range-partitioned numbering in
-``reelmetrics.operators.positions``, never with a whole-table window.
+No step sorts the whole table: fold ends and the hold-out cap are exact
+order statistics of ``seq`` found by counting passes, and per-rater positions
+are numbered in bounded buckets (``reelmetrics.operators.positions``).
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.operators.positions import dense_positions, group_positions
+from reelmetrics.operators.positions import group_positions, order_statistics
+from reelmetrics.session import checkpoint_dir
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts", "seq")
 
@@ -22,18 +24,33 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts", "seq")
 HOLDOUT_PRESETS = {"ua": (1, 10, 100000), "ub": (11, 20, 100000)}
 
 
-def kfold_split(ratings: DataFrame, k: int = 5, num_partitions: int | None = None) -> DataFrame:
-    """Every ratings row with its fold 1..k: fold = floor((pos - 1) * k / N) + 1."""
+def fold_boundaries(ratings: DataFrame, k: int) -> tuple[int, list[int]]:
+    """(N, last seq of folds 1..k-1): fold f ends at position ceil(f * N / k)."""
+    n = ratings.count()
+    ends = [-(-(f * n) // k) for f in range(1, k)]
+    ends = [e for e in ends if e >= 1]
+    values = order_statistics(ratings.select("seq"), "seq", ends) if ends else {}
+    return n, [values[e] for e in ends]
+
+
+def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """Every ratings row with its fold 1..k: fold = floor((pos - 1) * k / N) + 1 for pos = 1..N by seq.
+
+    Only the k - 1 seq values where folds end are needed, and those are found
+    exactly by ``order_statistics``; the fold of a row is then the number of
+    boundaries below its seq plus one, a projection with no shuffle.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    positioned = dense_positions(ratings.select(*RATING_COLUMNS), ["seq"], num_partitions,
-                                 pos_col="_pos", total_col="_rows")
-    fold = (F.floor((F.col("_pos") - 1) * F.lit(k) / F.col("_rows")) + 1).cast("int")
-    return positioned.select(*RATING_COLUMNS, fold.alias("fold"))
+    _, ends = fold_boundaries(ratings, k)
+    fold = F.lit(1)
+    for end in ends:
+        fold = fold + F.when(F.col("seq") > F.lit(end), 1).otherwise(0)
+    return ratings.select(*RATING_COLUMNS, fold.cast("int").alias("fold"))
 
 
 def holdout_split(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100000,
-                  bucket_width: int = 1 << 20, num_partitions: int | None = None) -> DataFrame:
+                  bucket_width: int = 1 << 20) -> DataFrame:
     """Every ratings row with its position among its rater's rows and its split.
 
     Candidates are rows with ``start <= user_pos <= stop``; the first
@@ -43,15 +60,18 @@ def holdout_split(ratings: DataFrame, start: int = 1, stop: int = 10, max_test:
     positioned = group_positions(ratings.select(*RATING_COLUMNS), ["user_id"], "seq", bucket_width,
                                  pos_col="user_pos")
     is_candidate = F.col("user_pos").between(start, stop)
-    others = positioned.where(~is_candidate).withColumn("split", F.lit("base"))
-    candidates = positioned.where(is_candidate)
+    is_test = is_candidate
     if max_test > 0:
-        ranked = dense_positions(candidates, ["seq"], num_partitions, pos_col="_cand")
-        candidates = ranked.withColumn(
-            "split", F.when(F.col("_cand") <= max_test, F.lit("test")).otherwise(F.lit("base"))).drop("_cand")
-    else:
-        candidates = candidates.withColumn("split", F.lit("test"))
-    return others.unionByName(candidates).select(*RATING_COLUMNS, "user_pos", "split")
+        # The cap keeps candidates up to the max_test-th by seq; that seq is found
+        # exactly on the candidates alone (at most stop - start + 1 per rater),
+        # materialised once in the checkpoint folder.
+        checkpoint_dir(ratings.sparkSession)
+        candidates = positioned.where(is_candidate).select("seq").checkpoint()
+        if candidates.count() > max_test:
+            last = order_statistics(candidates, "seq", [max_test])[max_test]
+            is_test = is_candidate & (F.col("seq") <= F.lit(last))
+    split = F.when(is_test, F.lit("test")).otherwise(F.lit("base"))
+    return positioned.select(*RATING_COLUMNS, "user_pos", split.alias("split"))
 
 
 def _sorted_for_export(df: DataFrame) -> DataFrame:

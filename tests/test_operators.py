@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmetrics.operators.positions import dense_positions, group_positions
+from reelmetrics.operators.positions import dense_positions, group_positions, order_statistics
 from reelmetrics.operators.ranking import ranked_lists, top_k, top_k_per_group
 from reelmetrics.operators.sessions import gap_sessions
 from reelmetrics.plans import analytics, splits
@@ -92,7 +92,7 @@ def test_holdout_cap_takes_the_first_candidates_in_line_order(spark):
 
 
 def test_kfold_blocks_differ_in_size_by_at_most_one(spark, sf0001):
-    folds = splits.kfold_split(_ratings(spark, sf0001), k=7, num_partitions=5)
+    folds = splits.kfold_split(_ratings(spark, sf0001), k=7)
     sizes = sorted(r["count"] for r in folds.groupBy("fold").count().collect())
     assert len(sizes) == 7 and sizes[-1] - sizes[0] <= 1
 
@@ -100,3 +100,19 @@ def test_kfold_blocks_differ_in_size_by_at_most_one(spark, sf0001):
 def test_user_sessions_default_matches_plain_window(spark, odd_dir):
     df = _ratings(spark, odd_dir)
     assert_same_rows(spark_rows(analytics.user_sessions(df)), spark_rows(_plain_sessions(df, 1800)))
+
+
+def test_order_statistics_match_a_sort(spark, sf001):
+    df = _ratings(spark, sf001).select("seq")
+    ordered = sorted(r.seq for r in df.collect())
+    ranks = [1, 2, 17, 12000, 12001, 30000, len(ordered) - 1, len(ordered)]
+    # Few buckets and a tiny fetch size force several narrowing passes.
+    got = order_statistics(df, "seq", ranks, buckets=7, collect_below=50)
+    assert got == {r: ordered[r - 1] for r in ranks}
+
+
+def test_order_statistics_with_gaps_and_negative_keys(spark):
+    values = [-(10 ** 12), -5, 0, 3, 4, 10 ** 9, 10 ** 15 + 7]
+    df = spark.createDataFrame([(v,) for v in values], "k bigint")
+    got = order_statistics(df, "k", range(1, len(values) + 1), buckets=3, collect_below=2)
+    assert got == {i + 1: v for i, v in enumerate(values)}
