@@ -50,20 +50,29 @@ def quantile_buckets(df: DataFrame, col: str, buckets: int, out_col: str = "_buc
     return bucketed.withColumn(out_col, F.col("_bucket_id").cast("int")).drop("_bucket_key", "_bucket_id")
 
 
+MAX_BUCKETS = 100_000
+
+
 def dense_positions(df: DataFrame, order: Sequence[str], num_partitions: int | None = None,
-                    pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
+                    pos_col: str = "pos", total_col: str | None = None,
+                    rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Add ``pos`` = 1..N in ascending ``order`` (and optionally the row total N).
 
     The first order column must be numeric or a timestamp and never null.
     ``order`` should identify rows uniquely (for example a line sequence
     number); otherwise tied rows get consecutive positions in no fixed order.
+    The bucket count grows with the data (about ``rows_per_bucket`` rows per
+    bucket, at least the shuffle partition count, at most 100,000), so the
+    broadcast offsets table has at most 100,000 rows. The input is read three
+    times (count, quantiles, numbering); checkpoint it first if it is costly.
     """
-    n = _partition_count(df, num_partitions)
-    bucketed = quantile_buckets(df, order[0], n, "_bucket")
+    n_rows = df.count()
+    n = max(_partition_count(df, num_partitions), -(-n_rows // rows_per_bucket))
+    bucketed = quantile_buckets(df, order[0], min(n, MAX_BUCKETS), "_bucket")
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     numbered = bucketed.withColumn("_idx", local)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a window over it is tiny.
+    # One row per bucket: a window over it is small.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .withColumn("_total", F.sum("_n").over(Window.partitionBy()))

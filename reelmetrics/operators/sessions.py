@@ -18,7 +18,7 @@ which has one row per non-empty bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,36 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     return (numbered.groupBy(key, "session_no")
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.sum("_n").cast("long").alias("rating_rows")))
+
+
+def change_versions(df: DataFrame, key: str, order: list[str], attrs: list[str], bucket: Column) -> DataFrame:
+    """Number runs of equal ``attrs`` per key in ``order``: version 1, 2, ... for each change.
+
+    A row starts a new version when it is a key's first row or its ``attrs``
+    differ from the previous row's. As in ``gap_sessions``, rows are handled
+    within (key, bucket) slices, with ``bucket`` a column non-decreasing in
+    ``order`` (for example the day of the first order column), and a
+    per-bucket summary stitches the slices together; the result does not
+    depend on the bucketing. Adds ``version`` to every row.
+    """
+    values = F.struct(*[F.col(a) for a in attrs])
+    staged = df.withColumn("_bucket", bucket).withColumn("_values", values)
+    local = Window.partitionBy(key, "_bucket").orderBy(*order)
+    prev = F.lag("_values").over(local)
+    staged = staged.withColumn("_change", F.when(prev.isNotNull() & (prev != F.col("_values")), 1).otherwise(0))
+    staged = staged.withColumn("_changes_so_far", F.sum("_change").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ordered = F.struct(*[F.col(c) for c in order], F.col("_values").alias("v"))
+    summary = staged.groupBy(key, "_bucket").agg(
+        F.min(ordered)["v"].alias("_first"), F.max(ordered)["v"].alias("_last"),
+        F.sum("_change").alias("_changes"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(across)
+    summary = summary.withColumn(
+        "_opens", F.when(prev_last.isNull() | (prev_last != F.col("_first")), 1).otherwise(0))
+    summary = summary.withColumn("_through", F.sum(F.col("_opens") + F.col("_changes")).over(
+        across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    offsets = summary.select(key, "_bucket", (F.col("_through") - F.col("_changes")).alias("_offset"))
+    return (staged.join(offsets, [key, "_bucket"])
+            .withColumn("version", (F.col("_offset") + F.col("_changes_so_far")).cast("int"))
+            .drop("_bucket", "_values", "_change", "_changes_so_far", "_offset"))

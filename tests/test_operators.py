@@ -116,3 +116,16 @@ def test_order_statistics_with_gaps_and_negative_keys(spark):
     df = spark.createDataFrame([(v,) for v in values], "k bigint")
     got = order_statistics(df, "k", range(1, len(values) + 1), buckets=3, collect_below=2)
     assert got == {i + 1: v for i, v in enumerate(values)}
+
+
+def test_change_versions_do_not_depend_on_buckets(spark):
+    # Made-up attribute histories: user 1 changes twice, user 2 never, user 3 flips back.
+    rows = [(1, 10, "a"), (1, 20, "a"), (1, 30, "b"), (1, 95, "b"), (1, 96, "c"),
+            (2, 5, "x"), (2, 500, "x"), (3, 1, "p"), (3, 2, "q"), (3, 3, "p")]
+    df = spark.createDataFrame(rows, "user_id bigint, t bigint, v string")
+    from reelmetrics.operators.sessions import change_versions
+    expected = [(1, 10, 1), (1, 20, 1), (1, 30, 2), (1, 95, 2), (1, 96, 3), (2, 5, 1), (2, 500, 1),
+                (3, 1, 1), (3, 2, 2), (3, 3, 3)]
+    for width in (1, 7, 1000):
+        got = change_versions(df, "user_id", ["t"], ["v"], F.floor(F.col("t") / width))
+        assert sorted((r.user_id, r.t, r.version) for r in got.collect()) == expected
