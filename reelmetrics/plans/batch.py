@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators.ranking import ranked_lists
 from reelmetrics.plans import reports
 from reelmetrics.plans.reports import BY_COUNT, BY_MEAN, ReportInputs
+from reelmetrics.sinks.writers import write_table, write_text_lines
 
 DEMOGRAPHICS = ["age_band", "gender", "occupation"]
 
@@ -147,8 +148,7 @@ def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, v
         for spec in REPORTS:
             frame = collection_frame(spec, spec.build(inputs))
             path = f"{out_dir.rstrip('/')}/{spec.collection}"
-            frame.write.format(fmt).options(**(options or {})).mode(mode).save(path)
-            written.append(path)
+            written.append(write_table(frame, path, fmt, mode, options=options))
     finally:
         for df in shared:
             df.unpersist()
@@ -163,6 +163,7 @@ def top_genres_by_user_text(ratings: DataFrame, films: DataFrame, genres: DataFr
                                         F.array_join("labels", ", ")).alias("value"))
 
 
-def write_text_lines(lines: DataFrame, out_dir: str) -> None:
-    """Write a single-column string DataFrame as a plain text folder (one line per row)."""
-    lines.write.mode("overwrite").text(out_dir)
+def write_top_genres_by_user_text(ratings: DataFrame, films: DataFrame, genres: DataFrame, out_dir: str,
+                                  k: int = 5) -> str:
+    """Write each rater's top genres as '(user,[genre, ...])' lines to a plain text folder."""
+    return write_text_lines(top_genres_by_user_text(ratings, films, genres, k), out_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.plans.inputs import film_catalog
+from reelmetrics.sinks.writers import write_split
 
 RATING_CHECKS = ("null_rating", "rating_out_of_range", "null_ts", "unknown_user",
                  "unknown_film", "repeated_content", "repeated_pair")
@@ -95,6 +96,18 @@ def split_ratings(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> t
     return clean, quarantined
 
 
+def write_ratings_split(ratings: DataFrame, films: DataFrame, viewers: DataFrame, clean_dir: str,
+                        quarantine_dir: str, fmt: str = "parquet") -> tuple[str, str]:
+    """Write clean rows and quarantined rows (with reasons) to their own tables.
+
+    Both come from one computation of the checks, so together they hold every
+    input row exactly once.
+    """
+    tagged = _with_reasons(ratings, films, viewers)
+    return write_split(tagged, F.size("reasons") == 0, clean_dir, quarantine_dir, fmt,
+                       first_columns=["user_id", "item_id", "rating", "ts", "seq"])
+
+
 def quarantine_ratings(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> DataFrame:
     """The ratings rows failing at least one check, with every reason they fail."""
     return split_ratings(ratings, films, viewers)[1]

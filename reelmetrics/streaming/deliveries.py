@@ -198,6 +198,57 @@ STATS_SCHEMA = "item_id bigint, rating_sum bigint, rating_count bigint"
 TOP_SCHEMA = "rank int, item_id bigint, title string, avg_rating double"
 
 
+def _item_stats_step(batch: DataFrame, batch_id: int, out: str, ratings: DataFrame) -> DataFrame:
+    """Add the batch's new valid lines to the per-film totals; return the new totals."""
+    spark = batch.sparkSession
+    stats_root = f"{out}/item_stats"
+    previous = latest_state(spark, stats_root, STATS_SCHEMA, batch_id)
+    if previous is None:
+        previous = (rating_rows(ratings).groupBy("item_id")
+                    .agg(F.sum("rating").cast("long").alias("rating_sum"),
+                         F.count(F.lit(1)).alias("rating_count")))
+    fresh = new_lines(batch, batch_id, f"{out}/ledger")
+    parsed = deliveries.classify_rating_lines(fresh).where(F.col("reason").isNull())
+    added = parsed.select("item_id", F.col("rating").cast("long").alias("rating_sum"),
+                          F.lit(1).cast("long").alias("rating_count"))
+    current = (previous.unionByName(added).groupBy("item_id")
+               .agg(F.sum("rating_sum").cast("long").alias("rating_sum"),
+                    F.sum("rating_count").cast("long").alias("rating_count")))
+    _write(current, stats_root, batch_id)
+    return spark.read.schema(STATS_SCHEMA).parquet(batch_path(stats_root, batch_id))
+
+
+def item_stats_handler(out_dir: str, ratings: DataFrame) -> BatchHandler:
+    """Keep per-film rating totals current: the ratings table plus every new valid line."""
+    out = out_dir.rstrip("/")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _item_stats_step(batch, batch_id, out, ratings)
+
+    return handle
+
+
+def current_item_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest per-film totals with their mean."""
+    state = latest_state(spark, f"{out_dir.rstrip('/')}/item_stats", STATS_SCHEMA, before=2 ** 62)
+    if state is None:
+        state = spark.createDataFrame([], STATS_SCHEMA)
+    return state.withColumn("avg_rating", mean(F.col("rating_sum"), F.col("rating_count")))
+
+
+def apply_delivery_to_item_stats(spark: SparkSession, out_dir: str, ratings: DataFrame,
+                                 delivered_lines: DataFrame) -> DataFrame:
+    """Merge one delivery (raw delivered lines) into the per-film totals kept under ``out_dir``.
+
+    Lines already merged by an earlier call are skipped through the ledger, so
+    applying the same delivery twice changes nothing. Returns the new totals.
+    """
+    out = out_dir.rstrip("/")
+    done = committed_batches(spark, f"{out}/item_stats")
+    _item_stats_step(delivered_lines, (done[-1] + 1) if done else 0, out, ratings)
+    return current_item_stats(spark, out)
+
+
 def top_films_handler(out_dir: str, ratings: DataFrame, films: DataFrame, k: int = 10) -> BatchHandler:
     """Keep per-film totals current and publish the k best-rated films after every batch.
 
@@ -208,22 +259,7 @@ def top_films_handler(out_dir: str, ratings: DataFrame, films: DataFrame, k: int
     titles = film_catalog(films).select("item_id", "title")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stats_root = f"{out}/item_stats"
-        previous = latest_state(spark, stats_root, STATS_SCHEMA, batch_id)
-        if previous is None:
-            previous = (rating_rows(ratings).groupBy("item_id")
-                        .agg(F.sum("rating").cast("long").alias("rating_sum"),
-                             F.count(F.lit(1)).alias("rating_count")))
-        fresh = new_lines(batch, batch_id, f"{out}/ledger")
-        parsed = deliveries.classify_rating_lines(fresh).where(F.col("reason").isNull())
-        added = parsed.select("item_id", F.col("rating").cast("long").alias("rating_sum"),
-                              F.lit(1).cast("long").alias("rating_count"))
-        current = (previous.unionByName(added).groupBy("item_id")
-                   .agg(F.sum("rating_sum").cast("long").alias("rating_sum"),
-                        F.sum("rating_count").cast("long").alias("rating_count")))
-        _write(current, stats_root, batch_id)
-        stats = spark.read.schema(STATS_SCHEMA).parquet(batch_path(stats_root, batch_id))
+        stats = _item_stats_step(batch, batch_id, out, ratings)
         rated = (stats.withColumn("avg_rating", mean(F.col("rating_sum"), F.col("rating_count")))
                  .join(titles, "item_id"))
         best = top_k(rated, [F.desc("avg_rating"), F.asc("title"), F.asc("item_id")], k)

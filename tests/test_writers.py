@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmetrics import jobs
 from reelmetrics.plans import batch, ingest, splits
 from reelmetrics.sources import text
+from reelmetrics.sinks.writers import write_text_lines
 from reelmetrics.sources.tables import RatingsWarehouse
 from tests.frames import assert_same_rows, spark_rows
 
@@ -51,7 +52,7 @@ def test_all_reports_equal_the_individual_reports(spark, sf0001):
 def test_text_lines_written_as_plain_text(spark, sf0001, scratch):
     lines = jobs.top_genres_by_user_text(spark, sf0001)
     out = os.path.join(scratch, "text")
-    batch.write_text_lines(lines, out)
+    write_text_lines(lines, out)
     back = spark.read.text(out)
     assert_same_rows(spark_rows(back), spark_rows(lines))
     assert all(r.value.startswith("(") and r.value.endswith("])") for r in back.collect())
@@ -119,3 +120,38 @@ def test_text_layouts_round_trip(spark, sf0001, scratch):
     viewers = w.viewers.where(F.col("age").isNotNull()).na.fill("", ["gender", "occupation", "zip_code"])
     text.write_viewers_text(viewers, f"{scratch}/u.user")
     assert_same_rows(spark_rows(text.read_viewers_text(spark, f"{scratch}/u.user")), spark_rows(viewers))
+
+
+def test_clean_and_quarantined_tables_hold_every_row_once(spark, sf0001, scratch):
+    from reelmetrics.plans import quality
+    w = RatingsWarehouse(spark, sf0001)
+    clean, held = quality.write_ratings_split(w.ratings, w.films, w.viewers, f"{scratch}/clean", f"{scratch}/held")
+    clean_df, held_df = spark.read.parquet(clean), spark.read.parquet(held)
+    assert clean_df.count() + held_df.count() == w.ratings.count()
+    assert_same_rows(spark_rows(held_df), spark_rows(jobs.quarantine_ratings(spark, sf0001)))
+    back = clean_df.unionByName(held_df.drop("reasons"))
+    assert_same_rows(spark_rows(back), spark_rows(w.ratings))
+
+
+def test_parsed_and_rejected_lines_written_apart(spark, sf0001, scratch):
+    from reelmetrics.functions.columns import genre_lookup
+    from reelmetrics.sources import deliveries
+    w = RatingsWarehouse(spark, sf0001)
+    classified = deliveries.classify_film_lines(w.film_lines, genre_lookup(w.genres))
+    good, bad = ingest.write_parsed_lines(classified, f"{scratch}/films", f"{scratch}/film_rejects")
+    assert_same_rows(spark_rows(spark.read.parquet(good).select(*jobs.parse_film_lines(spark, sf0001).columns)),
+                     spark_rows(jobs.parse_film_lines(spark, sf0001)))
+    assert spark.read.parquet(bad).columns == ["file_name", "line_no", "line", "reason", "received_at"]
+
+
+def test_a_delivery_merged_twice_into_item_stats_changes_nothing(spark, sf0001, scratch):
+    from reelmetrics.streaming.deliveries import apply_delivery_to_item_stats
+    w = RatingsWarehouse(spark, sf0001)
+    out = f"{scratch}/stats"
+    first_half = w.rating_lines.where("line_no % 2 = 1")
+    apply_delivery_to_item_stats(spark, out, w.ratings, first_half)
+    once = apply_delivery_to_item_stats(spark, out, w.ratings, w.rating_lines)
+    twice = apply_delivery_to_item_stats(spark, out, w.ratings, w.rating_lines)
+    expected = spark_rows(jobs.incremental_item_stats(spark, sf0001))
+    assert_same_rows(spark_rows(once.select("item_id", "rating_sum", "rating_count", "avg_rating")), expected)
+    assert_same_rows(spark_rows(twice.select("item_id", "rating_sum", "rating_count", "avg_rating")), expected)
