@@ -196,6 +196,11 @@ def occupation_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.occupation_genre_lift(w.ratings, w.films, w.genres, w.viewers)
 
 
+def age_band_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return analytics.age_band_genre_lift(w.ratings, w.films, w.genres, w.viewers)
+
+
 def rating_cube_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return analytics.rating_cube_by_demographics(w.ratings, w.viewers)

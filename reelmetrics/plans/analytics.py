@@ -143,17 +143,30 @@ def genre_share_by_gender(ratings, films, genres, viewers) -> DataFrame:
                          (F.col("rating_count").cast("double") / total.cast("double")).alias("share"))
 
 
-def occupation_genre_lift(ratings, films, genres, viewers) -> DataFrame:
-    """How much more (lift > 1) or less an occupation rates a genre than all raters do."""
-    c = _segment_genre_counts(ratings, films, genres, viewers, "occupation")
-    by_occ = c.groupBy("occupation").agg(F.sum("rating_count").alias("c_o"))
+def segment_genre_lift(ratings, films, genres, viewers, segment: str) -> DataFrame:
+    """Lift of each (segment value, genre): the segment's share of rows in the genre
+    over all raters' share, (c(s, g) / c(s)) / (c(g) / c)."""
+    c = _segment_genre_counts(ratings, films, genres, viewers, segment)
+    if segment == "age_band":
+        c = c.where(F.col("age_band").isNotNull())
+    by_segment = c.groupBy(segment).agg(F.sum("rating_count").alias("c_s"))
     # At most one row per genre, so the grand total is a window over a handful of rows.
     by_genre = (c.groupBy("genre").agg(F.sum("rating_count").alias("c_g"))
                 .withColumn("c_all", F.sum("c_g").over(Window.partitionBy())))
-    joined = c.join(by_occ, "occupation").join(by_genre, "genre")
-    lift = ((F.col("rating_count").cast("double") / F.col("c_o").cast("double"))
+    joined = c.join(by_segment, segment).join(by_genre, "genre")
+    lift = ((F.col("rating_count").cast("double") / F.col("c_s").cast("double"))
             / (F.col("c_g").cast("double") / F.col("c_all").cast("double")))
-    return joined.select("occupation", "genre", "rating_count", lift.alias("lift"))
+    return joined.select(segment, "genre", "rating_count", lift.alias("lift"))
+
+
+def occupation_genre_lift(ratings, films, genres, viewers) -> DataFrame:
+    """How much more (lift > 1) or less an occupation rates a genre than all raters do."""
+    return segment_genre_lift(ratings, films, genres, viewers, "occupation")
+
+
+def age_band_genre_lift(ratings, films, genres, viewers) -> DataFrame:
+    """How much more (lift > 1) or less an age band rates a genre than all raters with a known age do."""
+    return segment_genre_lift(ratings, films, genres, viewers, "age_band")
 
 
 def rating_cube_by_demographics(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
