@@ -75,11 +75,11 @@ def release_year(release_date: Column) -> Column:
 
 
 def legacy_release_year(release_date: Column) -> Column:
-    """The year label as the original reports computed it: characters 7-10 of the date.
+    """The legacy year label: characters 7-10 of the date.
 
     For 'dd-Mon-yyyy' that is '-yyy' (a decade fragment such as '-199'); a
     one-digit day gives the real year. Dates of at most one character are
-    'unknown', and dates of 2 to 9 characters stop the job, as they did there.
+    'unknown', and dates of 2 to 9 characters stop the job with an error.
     """
     d = F.coalesce(release_date, F.lit(""))
     return (F.when(F.length(d) <= 1, F.lit("unknown"))

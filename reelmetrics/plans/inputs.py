@@ -32,8 +32,7 @@ def film_catalog(films: DataFrame, genres: DataFrame | None = None, legacy_year:
     a distinct over key columns only needs a hash aggregate. Null strings
     read as ''. ``genre_entries`` is an array of struct(genre_id,
     genre) in genre_id order; it is empty when no genres table is given.
-    ``legacy_year`` labels years the way the original reports did (see
-    ``legacy_release_year``).
+    ``legacy_year`` uses the legacy year label (see ``legacy_release_year``).
     """
     lookup = genre_lookup(genres) if genres is not None else []
     distinct = films.select("item_id", "title", "release_date", "flags").distinct()

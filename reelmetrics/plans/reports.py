@@ -14,10 +14,10 @@ Film-keyed reports (``top_films``, ``top_films_by_genre``,
 ``top_films_by_year``) keep namesake films apart; title-keyed reports (age,
 gender, occupation, release year and genre) merge them.
 
-``legacy=True`` reproduces three behaviours of the original reporting job for
-users who need its numbers unchanged: the gender and occupation film reports
-rank by each other's metric (best-rated by count, most-discussed by mean),
-the genres-by-occupation report groups by gender, and release years are
+``legacy=True`` switches to legacy definitions kept for users who need earlier
+numbers unchanged: the gender and occupation film reports rank by each other's
+metric (best-rated by count, most-discussed by mean), the
+genres-by-occupation report groups by gender, and release years are
 characters 7-10 of the date (a decade fragment such as '-199').
 """
 

@@ -79,7 +79,7 @@ def _sorted_for_export(df: DataFrame) -> DataFrame:
 
 
 def write_kfold_sets(folds: DataFrame, out_dir: str, k: int = 5, fmt: str = "parquet") -> list[str]:
-    """Write ``<out_dir>/u<i>.test`` (fold i) and ``u<i>.base`` (other folds), sorted by rater then film.
+    """Write ``<out_dir>/fold_<i>/test`` (fold i) and ``fold_<i>/base`` (other folds), sorted by rater then film.
 
     ``folds`` should be materialised first (``checkpoint``) so the positions
     are computed once for all 2k outputs.
@@ -87,17 +87,17 @@ def write_kfold_sets(folds: DataFrame, out_dir: str, k: int = 5, fmt: str = "par
     paths = []
     for i in range(1, k + 1):
         for name, cond in (("test", F.col("fold") == i), ("base", F.col("fold") != i)):
-            path = f"{out_dir.rstrip('/')}/u{i}.{name}"
+            path = f"{out_dir.rstrip('/')}/fold_{i}/{name}"
             _sorted_for_export(folds.where(cond)).write.mode("overwrite").format(fmt).save(path)
             paths.append(path)
     return paths
 
 
 def write_holdout_sets(split: DataFrame, out_dir: str, name: str = "ua", fmt: str = "parquet") -> list[str]:
-    """Write ``<out_dir>/<name>.base`` and ``<name>.test``, each sorted by rater then film."""
+    """Write ``<out_dir>/<name>/base`` and ``<name>/test``, each sorted by rater then film."""
     paths = []
     for part in ("base", "test"):
-        path = f"{out_dir.rstrip('/')}/{name}.{part}"
+        path = f"{out_dir.rstrip('/')}/{name}/{part}"
         _sorted_for_export(split.where(F.col("split") == part)).write.mode("overwrite").format(fmt).save(path)
         paths.append(path)
     return paths

@@ -1,6 +1,6 @@
 """Typed schemas of the three core tables and the delivered-line tables.
 
-The original files are headerless tab- and pipe-separated text with a fixed,
+Ratings, films and viewers arrive as headerless tab- and pipe-separated text with a fixed,
 positional layout; these schemas give each position its name and type.
 """
 

@@ -1,4 +1,4 @@
-"""Typed readers for the original headerless text layouts.
+"""Typed readers and writers for the headerless tab- and pipe-separated text layouts.
 
 * ratings: tab-separated ``user_id, item_id, rating, ts``;
 * catalogue: pipe-separated ``item_id|title|release_date|video_release_date|url|`` then 19 flags;

@@ -78,16 +78,16 @@ LEGACY = {
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("example"))
-    with open(os.path.join(folder, "u.item"), "w", encoding="utf-8") as fh:
+    with open(os.path.join(folder, "films.txt"), "w", encoding="utf-8") as fh:
         fh.write(ITEMS)
-    with open(os.path.join(folder, "u.user"), "w", encoding="utf-8") as fh:
+    with open(os.path.join(folder, "viewers.txt"), "w", encoding="utf-8") as fh:
         fh.write(USERS)
-    with open(os.path.join(folder, "u.data"), "w", encoding="utf-8") as fh:
+    with open(os.path.join(folder, "ratings.txt"), "w", encoding="utf-8") as fh:
         fh.write("".join("\t".join(map(str, r)) + "\n" for r in RATINGS))
-    films = text.read_films_text(spark, os.path.join(folder, "u.item"))
-    viewers = text.read_viewers_text(spark, os.path.join(folder, "u.user"))
+    films = text.read_films_text(spark, os.path.join(folder, "films.txt"))
+    viewers = text.read_viewers_text(spark, os.path.join(folder, "viewers.txt"))
     # The line number is the seq; times increase down the file.
-    ratings = (text.read_ratings_text(spark, os.path.join(folder, "u.data"))
+    ratings = (text.read_ratings_text(spark, os.path.join(folder, "ratings.txt"))
                .withColumn("seq", F.row_number().over(Window.orderBy("ts")).cast("long")))
     genres = spark.createDataFrame(list(enumerate(DEFAULT_GENRES)), "genre_id int, genre string")
     return ratings, films, viewers, genres

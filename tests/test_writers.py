@@ -65,8 +65,8 @@ def test_kfold_sets_are_sorted_disjoint_and_cover_the_input(spark, sf0001, scrat
     splits.write_kfold_sets(folds, out, k=5)
     total = ratings.count()
     for i in range(1, 6):
-        test = spark.read.parquet(f"{out}/u{i}.test")
-        base = spark.read.parquet(f"{out}/u{i}.base")
+        test = spark.read.parquet(f"{out}/fold_{i}/test")
+        base = spark.read.parquet(f"{out}/fold_{i}/base")
         assert test.count() + base.count() == total
         assert test.join(base, "seq").count() == 0
         keys = [(r.user_id, r.item_id) for r in test.collect()]
@@ -78,7 +78,7 @@ def test_holdout_sets_are_written_sorted(spark, sf0001, scratch):
     split = splits.holdout_split(ratings, *splits.HOLDOUT_PRESETS["ub"])
     out = os.path.join(scratch, "holdout")
     splits.write_holdout_sets(split, out, "ub")
-    test = spark.read.parquet(f"{out}/ub.test")
+    test = spark.read.parquet(f"{out}/ub/test")
     assert test.count() == split.where(F.col("split") == "test").count()
     keys = [(r.user_id, r.item_id) for r in test.collect()]
     assert keys == sorted(keys)
@@ -111,15 +111,15 @@ def test_applying_deliveries_in_two_parts_numbers_lines_once(spark, sf0001, scra
 def test_text_layouts_round_trip(spark, sf0001, scratch):
     w = RatingsWarehouse(spark, sf0001)
     ratings = w.ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
-    text.write_ratings_text(ratings, f"{scratch}/u.data")
-    back = text.read_ratings_text(spark, f"{scratch}/u.data")
+    text.write_ratings_text(ratings, f"{scratch}/ratings_text")
+    back = text.read_ratings_text(spark, f"{scratch}/ratings_text")
     assert_same_rows(spark_rows(back), spark_rows(ratings.select("user_id", "item_id", "rating", "ts")))
     films = w.films.where(F.size("flags") == 19).na.fill("", ["title", "release_date", "video_release_date", "url"])
-    text.write_films_text(films, f"{scratch}/u.item")
-    assert_same_rows(spark_rows(text.read_films_text(spark, f"{scratch}/u.item")), spark_rows(films.distinct()))
+    text.write_films_text(films, f"{scratch}/films_text")
+    assert_same_rows(spark_rows(text.read_films_text(spark, f"{scratch}/films_text")), spark_rows(films.distinct()))
     viewers = w.viewers.where(F.col("age").isNotNull()).na.fill("", ["gender", "occupation", "zip_code"])
-    text.write_viewers_text(viewers, f"{scratch}/u.user")
-    assert_same_rows(spark_rows(text.read_viewers_text(spark, f"{scratch}/u.user")), spark_rows(viewers))
+    text.write_viewers_text(viewers, f"{scratch}/viewers_text")
+    assert_same_rows(spark_rows(text.read_viewers_text(spark, f"{scratch}/viewers_text")), spark_rows(viewers))
 
 
 def test_clean_and_quarantined_tables_hold_every_row_once(spark, sf0001, scratch):
