@@ -375,7 +375,13 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 def _process(spark: SparkSession, data_dir: str, table: str, handler: BatchHandler, run_dir: str,
              max_files_per_trigger: int | None = None) -> None:
-    stream = line_stream(spark, data_dir, f"{table}.parquet", max_files_per_trigger)
+    # A table is either one Parquet file in the data folder or a folder of part files.
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        stream = line_stream(spark, path, None, max_files_per_trigger)
+    else:
+        stream = line_stream(spark, data_dir, f"{table}.parquet", max_files_per_trigger)
     query = run_stream(stream, handler, f"{run_dir}/checkpoint")
     query.awaitTermination()
 

@@ -57,6 +57,7 @@ def test_gap_sessions_do_not_depend_on_bucket_width(spark, sf001):
 
 
 def test_gap_sessions_on_hand_made_rows(spark):
+    # Made-up rater timelines around the 1800-second gap.
     rows = [(1, 100), (1, 100), (1, 1900), (1, 1901), (1, 3702), (2, None), (2, 5), (3, 86399), (3, 86400)]
     df = spark.createDataFrame(rows, "user_id bigint, ts bigint")
     got = gap_sessions(df, "user_id", "ts", 1800, bucket_seconds=60)
@@ -65,6 +66,7 @@ def test_gap_sessions_on_hand_made_rows(spark):
 
 
 def test_top_k_per_group_keeps_k_and_never_lengthens_on_ties(spark):
+    # Made-up scores with a three-way tie.
     rows = [("a", "x", 5), ("a", "y", 5), ("a", "z", 5), ("b", "x", 1)]
     df = spark.createDataFrame(rows, "g string, label string, score int")
     got = top_k_per_group(df, ["g"], [F.desc("score"), F.asc("label")], 2)
