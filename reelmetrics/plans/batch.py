@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators.ranking import ranked_lists
 from reelmetrics.plans import reports
 from reelmetrics.plans.reports import BY_COUNT, BY_MEAN, ReportInputs
-from reelmetrics.sinks.writers import write_table, write_text_lines
+from reelmetrics.sinks.writers import write_ranked_lists, write_text_lines, write_top_films
 
 DEMOGRAPHICS = ["age_band", "gender", "occupation"]
 
@@ -118,16 +118,6 @@ def report_documents(ratings: DataFrame, films: DataFrame, genres: DataFrame, vi
     return reduce(DataFrame.unionByName, [_documents(spec, spec.build(inputs)) for spec in REPORTS])
 
 
-def collection_frame(spec: ReportSpec, result: DataFrame) -> DataFrame:
-    """A report's documents with the collection's own two field names."""
-    if spec.group is None:
-        return result.orderBy("rank").select(F.col("title").alias(spec.key_field),
-                                             F.col("avg_rating").alias(spec.values_field))
-    keyed = result.withColumn("_key", F.col(spec.group).cast("string"))
-    return ranked_lists(keyed, "_key", spec.label).select(
-        F.col("_key").alias(spec.key_field), F.col("labels").alias(spec.values_field))
-
-
 def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame,
                       out_dir: str, fmt: str = "json", mode: str = "overwrite",
                       options: dict[str, str] | None = None) -> list[str]:
@@ -146,9 +136,13 @@ def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, v
     written = []
     try:
         for spec in REPORTS:
-            frame = collection_frame(spec, spec.build(inputs))
+            result = spec.build(inputs)
             path = f"{out_dir.rstrip('/')}/{spec.collection}"
-            written.append(write_table(frame, path, fmt, mode, options=options))
+            if spec.group is None:
+                written.append(write_top_films(result, path, fmt, mode, options, spec.key_field, spec.values_field))
+            else:
+                written.append(write_ranked_lists(result, spec.group, spec.label, path, spec.key_field,
+                                                  spec.values_field, fmt, mode, options))
     finally:
         for df in shared:
             df.unpersist()

@@ -155,3 +155,10 @@ def test_a_delivery_merged_twice_into_item_stats_changes_nothing(spark, sf0001,
     expected = spark_rows(jobs.incremental_item_stats(spark, sf0001))
     assert_same_rows(spark_rows(once.select("item_id", "rating_sum", "rating_count", "avg_rating")), expected)
     assert_same_rows(spark_rows(twice.select("item_id", "rating_sum", "rating_count", "avg_rating")), expected)
+
+
+def test_ranked_text_lines_match_the_text_query(spark, sf0001, scratch):
+    from reelmetrics.sinks.writers import write_ranked_text
+    ranked = jobs.top_genres_by_user(spark, sf0001)
+    out = write_ranked_text(ranked, "user_id", "genre", f"{scratch}/ranked_text")
+    assert_same_rows(spark_rows(spark.read.text(out)), spark_rows(jobs.top_genres_by_user_text(spark, sf0001)))
