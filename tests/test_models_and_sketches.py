@@ -115,3 +115,41 @@ def test_recommendations_skip_rated_films(spark, sf0001):
     assert recs.join(ratings, ["user_id", "item_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.max("rank").alias("k"), F.count(F.lit(1)).alias("n")).collect()
     assert all(r.k == r.n <= 10 for r in per_user)
+
+
+def test_recommendations_match_a_plain_python_computation(spark, sf0001):
+    import pandas as pd
+
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    films = spark.read.parquet(f"{sf0001}/films.parquet")
+    neighbours = film_similarity_top_k(ratings, k=20).toPandas()
+    recs = models.recommend_films(ratings, films, film_similarity_top_k(ratings, k=20)).toPandas()
+    rows = pd.DataFrame(_valid(sf0001))
+    rows["rating"] = rows["rating"].astype(float)
+    mu = rows["rating"].mean()
+    item = rows.groupby("item_id")["rating"].agg(["sum", "count"])
+    b_i = (item["sum"] - item["count"] * mu) / (item["count"] + 25)
+    rows["b_i"] = rows["item_id"].map(b_i)
+    user = rows.assign(res=rows["rating"] - mu - rows["b_i"]).groupby("user_id")["res"].agg(["sum", "count"])
+    b_u = user["sum"] / (user["count"] + 10)
+    rated = rows.groupby(["user_id", "item_id"])["rating"].mean().reset_index()
+    rated["resid"] = rated["rating"] - mu - rated["item_id"].map(b_i) - rated["user_id"].map(b_u)
+    links = neighbours[neighbours["similarity"] > 0]
+    votes = rated.merge(links, on="item_id")
+    votes["w"] = votes["similarity"] * votes["resid"]
+    agg = votes.groupby(["user_id", "neighbor_id"]).agg(w=("w", "sum"), s=("similarity", "sum")).reset_index()
+    seen = set(zip(rated["user_id"], rated["item_id"]))
+    catalogued = set(duckdb.sql(f"select item_id from '{sf0001}/films.parquet'").fetchnumpy()["item_id"].tolist())
+    expected = {}
+    for r in agg.itertuples():
+        if (r.user_id, r.neighbor_id) in seen or r.neighbor_id not in catalogued:
+            continue
+        pred = mu + b_i.get(r.neighbor_id, 0.0) + b_u.get(r.user_id, 0.0) + r.w / r.s
+        expected[(r.user_id, r.neighbor_id)] = min(max(pred, 1.0), 5.0)
+    for r in recs.itertuples():
+        assert abs(expected[(r.user_id, r.item_id)] - r.predicted_rating) < 1e-9
+    for u, group in recs.groupby("user_id"):
+        mine = sorted(group["predicted_rating"], reverse=True)
+        best = sorted((v for (uu, _), v in expected.items() if uu == u), reverse=True)[:len(mine)]
+        assert len(mine) == min(10, sum(1 for (uu, _) in expected if uu == u))
+        assert all(abs(a - b) < 1e-9 for a, b in zip(mine, best))
