@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators.ranking import top_k, top_k_per_group
 from reelmetrics.operators.stats import population_stddev, rating_stats, roll_up_stats
 from reelmetrics.plans.inputs import explode_genres, film_catalog, rating_rows, viewer_rows
+from reelmetrics.session import checkpoint_dir
 
 BY_MEAN = "mean"
 BY_COUNT = "count"
@@ -93,6 +94,22 @@ class ReportInputs:
 
         return self._get(key, build)
 
+    def checkpoint_shared(self, segments: Sequence[str] | None = None) -> None:
+        """Materialise the shared aggregates once in the checkpoint folder.
+
+        Reports that reuse an aggregate prune and filter it differently, so
+        within one plan their subtrees differ and Spark cannot reuse the
+        shuffle; reading a checkpoint instead scans and joins the ratings once
+        per aggregate. The aggregates are far smaller than the ratings: one
+        row per film, and one per (segments, film).
+        """
+        checkpoint_dir(self.ratings.sparkSession)
+        self._cache["catalog"] = self.catalog.checkpoint()
+        self._cache["item_stats"] = self.item_stats.checkpoint()
+        if segments is not None:
+            key = "segment_stats:" + ",".join(segments)
+            self._cache[key] = self.segment_stats(segments).checkpoint()
+
 
 def _mean_order(label: str, *more: str):
     return [F.desc("avg_rating"), F.asc(label), *[F.asc(c) for c in more]]
