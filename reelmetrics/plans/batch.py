@@ -3,9 +3,9 @@
 ``all_reports`` builds every report from one set of shared inputs: the per-film
 statistics feed the four film-keyed reports, and a single join of ratings with
 viewers, aggregated per (age band, gender, occupation, film), feeds all seven
-demographic reports. The shared aggregates are checkpointed once, so the
-ratings are scanned and joined once per aggregate however the reports prune
-and filter them; the writer also persists them across its thirteen writes.
+demographic reports. The demographic totals are checkpointed once, so the
+ratings meet the viewers once however the reports prune and filter them; the
+writer also persists the shared aggregates across its thirteen writes.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def _ranked_rows(spec: ReportSpec, result: DataFrame) -> DataFrame:
 def all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame) -> DataFrame:
     """Every ranked entry of the thirteen reports as (report, group_key, rank, label)."""
     inputs = ReportInputs(ratings, films, genres, viewers)
-    inputs.checkpoint_shared(DEMOGRAPHICS)
+    inputs.checkpoint_segment_stats(DEMOGRAPHICS)
     parts = [_ranked_rows(spec, spec.build(inputs)) for spec in REPORTS]
     return reduce(DataFrame.unionByName, parts)
 
@@ -117,7 +117,7 @@ def report_documents(ratings: DataFrame, films: DataFrame, genres: DataFrame, vi
     with its labels in rank order.
     """
     inputs = ReportInputs(ratings, films, genres, viewers)
-    inputs.checkpoint_shared(DEMOGRAPHICS)
+    inputs.checkpoint_segment_stats(DEMOGRAPHICS)
     return reduce(DataFrame.unionByName, [_documents(spec, spec.build(inputs)) for spec in REPORTS])
 
 

@@ -94,21 +94,20 @@ class ReportInputs:
 
         return self._get(key, build)
 
-    def checkpoint_shared(self, segments: Sequence[str] | None = None) -> None:
-        """Materialise the shared aggregates once in the checkpoint folder.
-
-        Reports that reuse an aggregate prune and filter it differently, so
-        within one plan their subtrees differ and Spark cannot reuse the
-        shuffle; reading a checkpoint instead scans and joins the ratings once
-        per aggregate. The aggregates are far smaller than the ratings: one
-        row per film, and one per (segments, film).
+    def checkpoint_segment_stats(self, segments: Sequence[str]) -> None:
+        """Materialise the (segments, film) totals once in the checkpoint folder.
+
+        The demographic reports prune and filter these totals differently (a
+        filter on the age band is pushed below the viewer join, count-only
+        reports drop the rating sum), so within one plan their subtrees differ
+        and Spark cannot reuse the join; reading a checkpoint instead joins the
+        ratings with the viewers once. The totals hold one row per (segments,
+        film), far fewer than the ratings. The per-film totals need no such
+        step: every report reads them whole, so their shuffle is reused.
         """
         checkpoint_dir(self.ratings.sparkSession)
-        self._cache["catalog"] = self.catalog.checkpoint()
-        self._cache["item_stats"] = self.item_stats.checkpoint()
-        if segments is not None:
-            key = "segment_stats:" + ",".join(segments)
-            self._cache[key] = self.segment_stats(segments).checkpoint()
+        key = "segment_stats:" + ",".join(segments)
+        self._cache[key] = self.segment_stats(segments).checkpoint()
 
 
 def _mean_order(label: str, *more: str):
