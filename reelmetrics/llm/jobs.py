@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .lines import drop_shared_lines
+from .mixing import mix, source_sizes, weighted_targets
+from .sharding import kd_shards
 from .similar import similar_documents
 from .substrings import drop_repeated_passages
 
@@ -22,3 +25,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words in passages that occur earlier, and the SHA-256 of the rest."""
     return drop_repeated_passages(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in one of 16 shards of nearly equal bytes, with its slot there."""
+    return kd_shards(table(spark, data_dir, "documents"), shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken from every document by a mixture that weighs the sources 3, 1, 2 in turn and holds 1.5 times all words."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    sizes = source_sizes(documents)
+    weights = [(3, 1, 2)[i % 3] for i in range(len(sizes))]
+    words = [size for _, size in sizes]
+    mixture = mix(documents, sizes, weighted_targets(words, weights, 1.5 * sum(words), 2))
+    return mixture.select("doc_id", "size", "source_size", "target", F.aggregate(
+        "slices", F.lit(0).cast("long"), lambda total, x: total + x["n_words"]).alias("taken"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: lines, lines dropped because many documents share them, and the SHA-256 of the rest."""
+    return drop_shared_lines(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
