@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .contamination import find_items
 from .lines import drop_shared_lines
 from .mixing import mix, source_sizes, weighted_targets
+from .neighbours import nearest
+from .pages import main_text
 from .sharding import kd_shards
 from .similar import similar_documents
 from .substrings import drop_repeated_passages
@@ -48,3 +51,18 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: lines, lines dropped because many documents share them, and the SHA-256 of the rest."""
     return drop_shared_lines(table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains."""
+    return find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, with its length."""
+    return main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
