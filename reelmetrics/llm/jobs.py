@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import find_items
+from .language import scored
 from .lines import drop_shared_lines
 from .mixing import mix, source_sizes, weighted_targets
 from .neighbours import nearest
 from .pages import main_text
+from .quality import quality_scores
 from .sharding import kd_shards
 from .similar import similar_documents
 from .substrings import drop_repeated_passages
@@ -66,3 +68,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, with its length."""
     return main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a hidden Markov model that never saw a seventh of them."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return scored(documents, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document as seen by its text and its metadata, and whether to keep it."""
+    return quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
