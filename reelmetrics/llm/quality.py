@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import flat, lists, slices
-from .words import mixed, text_bytes, word_hashes
+from .words import LETTERS, mixed, text_bytes, word_hashes
 
 FEATURES = 1 << 18
 STYLES = 5 * 16
@@ -33,7 +33,7 @@ def _ranks(share: np.ndarray) -> np.ndarray:
 
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features of each text, with bounds: its distinct words, hashed, and five measures of its style in 16 steps each."""
-    (words,), bounds = word_hashes(column, lower=True)
+    (words,), bounds = word_hashes(column, lower=True, inside=LETTERS)
     data, ends = text_bytes(column)
     n_bytes, n = np.maximum(np.diff(ends), 1), np.maximum(np.diff(bounds), 1)
 
@@ -65,16 +65,32 @@ def margins(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> np
     return np.diff(sums[bounds]) + weights[-1]
 
 
-def fitted(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 150, rate: float = 0.05, decay: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression on features that are present or absent (Adam, all rows at each step)."""
-    weights, mean, square = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
-    n, size = np.diff(bounds), max(1, len(labels))
+def _leanings(features: np.ndarray, n: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much more often each feature occurs in good than in bad rows, as a log ratio less two standard errors, or 0."""
+    all_rows = np.bincount(features, minlength=FEATURES)
+    good = np.bincount(features, np.repeat(labels, n), FEATURES)
+    bad, share = all_rows - good, max(labels.mean(), 1e-9)
+    ratio = np.log((good + share) / share) - np.log((bad + 1 - share + 1e-9) / (1 - share + 1e-9))
+    return np.sign(ratio) * np.maximum(np.abs(ratio) - 2 * np.sqrt(1 / (good + 1) + 1 / (bad + 1)), 0)
+
+
+def fitted(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 60, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic regression on features that are present or absent.
+
+    Features are scaled by how clearly they lean to one label, so that a few telling words outweigh many
+    that are rare by chance. Both labels weigh the same in total. Each step of Adam uses all rows.
+    """
+    n = np.diff(bounds)
+    scale = np.append(_leanings(features, n, labels), 1.0)
+    weights, mean, square = np.zeros((3, FEATURES + 1))
+    share = min(max(labels.mean(), 1e-9), 1 - 1e-9)
+    weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-np.clip(margins(weights, features, bounds), -30, 30))) - labels) / size
-        slope = np.append(np.bincount(features, np.repeat(error, n), FEATURES), error.sum()) + decay * weights
+        error = weigh * (1 / (1 + np.exp(-np.clip(margins(weights * scale, features, bounds), -30, 30))) - labels)
+        slope = np.append(np.bincount(features, np.repeat(error, n), FEATURES), error.sum()) * scale + decay * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    return weights
+        weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+    return weights * scale
 
 
 def _rows(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,12 +100,15 @@ def _rows(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[n
 
 
 def joined(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Offset and weights of the views' scores, by Newton steps of a slightly damped logistic regression."""
-    x, w = np.column_stack((np.ones(len(scores)), scores)), np.array([0.0, 1.0, 0.0])
+    """Offset and weights of the views' scores, by Newton steps of a damped logistic regression in which both labels weigh the same."""
+    spread = np.abs(scores).mean(0) + 1e-9
+    x, w = np.column_stack((np.ones(len(scores)), scores / spread)), np.zeros(3)
+    share = min(max(labels.mean(), 1e-3), 1 - 1e-3)
+    weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (labels - p) - 0.1 * (w - [0, 1, 0]))
-    return w
+        w = w + np.linalg.solve((x * (weigh * p * (1 - p))[:, None]).T @ x + np.eye(3), x.T @ (weigh * (labels - p)) - w)
+    return w / np.append(1.0, spread)
 
 
 def co_trained(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:

@@ -16,6 +16,9 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 21
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _MASK = (1 << 64) - 1
+_BYTES = np.arange(256)
+SOLID = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+LETTERS = (_BYTES > 127) | ((_BYTES | 32 >= 97) & (_BYTES | 32 <= 122))
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -47,12 +50,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end byte of each word."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end byte of each word, a run of bytes that are true in the table ``inside``."""
     if not len(data):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     solid = np.empty(len(data) + 1, bool)
-    solid[:-1] = (data != 32) & ((data < 9) | (data > 13))
+    solid[:-1] = inside[data]
     solid[-1] = False
     edge = np.empty(len(data) + 1, bool)
     edge[1:] = ~solid[:-1]
@@ -70,8 +73,11 @@ def edge_after(solid: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return last
 
 
-def word_hashes(column: pa.Array, lower: bool = False, kinds: int = 1) -> tuple[list[np.ndarray], np.ndarray]:
-    """``kinds`` independent hashes of every word, and where each text's words begin (one entry more than texts)."""
+def word_hashes(column: pa.Array, lower: bool = False, kinds: int = 1, inside: np.ndarray = SOLID) -> tuple[list[np.ndarray], np.ndarray]:
+    """``kinds`` independent hashes of every word, and where each text's words begin (one entry more than texts).
+
+    With ``inside=LETTERS`` a word is a run of letters, and all else separates words.
+    """
     data, bounds = text_bytes(column)
     found: list[list[np.ndarray]] = [[] for _ in range(kinds)]
     counts = np.zeros(len(bounds), np.int64)
@@ -80,7 +86,7 @@ def word_hashes(column: pa.Array, lower: bool = False, kinds: int = 1) -> tuple[
         end = _cut(data, bounds, at)
         piece = data[at:end]
         first, last = np.searchsorted(bounds, [at, end], "left")
-        starts, ends = word_spans(piece, np.unique(np.concatenate(([0], bounds[first:last] - at, [end - at]))))
+        starts, ends = word_spans(piece, np.unique(np.concatenate(([0], bounds[first:last] - at, [end - at]))), inside)
         if lower:
             piece = piece + np.uint8(32) * ((piece >= 65) & (piece <= 90))
         np.add.at(counts, np.searchsorted(bounds, starts + at, "right"), 1) if len(starts) < 64 else _count(counts, bounds, starts + at)
