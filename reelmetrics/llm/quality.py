@@ -100,14 +100,12 @@ def _rows(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[n
 
 
 def joined(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Offset and weights of the views' scores, by Newton steps of a damped logistic regression in which both labels weigh the same."""
+    """Offset and weights of the views' scores, by Newton steps of a damped logistic regression."""
     spread = np.abs(scores).mean(0) + 1e-9
     x, w = np.column_stack((np.ones(len(scores)), scores / spread)), np.zeros(3)
-    share = min(max(labels.mean(), 1e-3), 1 - 1e-3)
-    weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x * (weigh * p * (1 - p))[:, None]).T @ x + np.eye(3), x.T @ (weigh * (labels - p)) - w)
+        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(3), x.T @ (labels - p) - w)
     return w / np.append(1.0, spread)
 
 
