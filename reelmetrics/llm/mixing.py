@@ -55,8 +55,8 @@ def mix(documents: DataFrame, sizes: list[tuple[str | None, int]], targets: list
     """What the mixture takes from each document.
 
     ``targets`` are words for each entry of ``sizes`` (from ``source_sizes``), at most twice its size.
-    Returns the columns of ``documents`` with ``size`` (words), ``source_size``, ``target`` and ``slices``,
-    an array of (``shard``, ``pass``, ``first_word``, ``n_words``, ``place``): ``pass`` is 0 for the first
+    Returns ``document`` (a struct of the document's columns), ``doc_id``, ``size`` (words), ``source_size``,
+    ``target`` and ``slices``, an array of (``shard``, ``pass``, ``first_word``, ``n_words``, ``place``): ``pass`` is 0 for the first
     and 1 for the repeated use, ``place`` orders a shard's slices. Documents that are not taken, also
     those without words, have no slices. Only documents at the edge of a shard or of the target are cut.
     """
@@ -68,7 +68,8 @@ def mix(documents: DataFrame, sizes: list[tuple[str | None, int]], targets: list
     table = documents.sparkSession.createDataFrame(
         [(name, size, float(t), [0, *map(int, ends[:, i])]) for i, ((name, size), t) in enumerate(zip(sizes, targets, strict=True))],
         "source_ string, source_size long, target double, ends array<long>")
-    rows = with_offset(documents.withColumn("size", word_count("text")), "source", F.col("size"), "doc_id", seed)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", "source", word_count("text").alias("size"))
+    rows = with_offset(rows, "source", F.col("size"), "doc_id", seed)
 
     def taken(turn: int, shard: Column) -> Column:
         start = F.col("offset") + turn * F.col("source_size")
@@ -80,13 +81,14 @@ def mix(documents: DataFrame, sizes: list[tuple[str | None, int]], targets: list
     every = F.sequence(F.lit(0), F.lit(shards - 1))
     both = F.concat(F.transform(every, lambda shard: taken(0, shard)), F.transform(every, lambda shard: taken(1, shard)))
     return (rows.join(table, F.col("source").eqNullSafe(F.col("source_")))
-            .withColumn("slices", F.filter(both, lambda x: x["n_words"] > 0)).drop("source_", "ends", "offset"))
+            .withColumn("slices", F.filter(both, lambda x: x["n_words"] > 0)).drop("source", "source_", "ends", "offset"))
 
 
-def mixed_documents(documents: DataFrame, mixture: DataFrame) -> DataFrame:
+def mixed_documents(mixture: DataFrame) -> DataFrame:
     """The mixture as documents: one row for each use of a document, cut to the words taken."""
     uses = mixture.withColumn("turn", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
         "n_taken", F.aggregate(F.filter("slices", lambda x: x["pass"] == F.col("turn")), F.lit(0).cast("long"), lambda s, x: s + x["n_words"]))
     uses = uses.where((F.col("n_taken") > 0) | ((F.col("size") == 0) & (F.col("turn") == 0)))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, F.col("n_taken").cast("int")), " ")
-    return uses.withColumn("text", F.when(F.col("n_taken") < F.col("size"), cut).otherwise(F.col("text"))).select(documents.columns)
+    cut = F.array_join(F.slice(F.regexp_extract_all("document.text", F.lit(WORD), 0), 1, F.col("n_taken").cast("int")), " ")
+    text = F.when(F.col("n_taken") < F.col("size"), cut).otherwise(F.col("document.text"))
+    return uses.select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -101,12 +101,12 @@ def _rows(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[n
 
 def joined(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Offset and weights of the views' scores, by Newton steps of a damped logistic regression."""
-    spread = np.abs(scores).mean(0) + 1e-9
+    spread = np.abs(scores).mean(0).max() + 1e-9
     x, w = np.column_stack((np.ones(len(scores)), scores / spread)), np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(3), x.T @ (labels - p) - w)
-    return w / np.append(1.0, spread)
+    return w / np.array([1.0, spread, spread])
 
 
 def co_trained(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:

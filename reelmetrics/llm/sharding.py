@@ -72,7 +72,7 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
     dimensions = dimensions or {"source": F.crc32("source"), "lang": F.crc32("lang"), "size": F.octet_length("text")}
     names = [f"d{i}" for i in range(len(dimensions))]
     rows = kept(documents.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        "doc_id", F.lit(0).alias("shard"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         *(F.coalesce(x.cast("long"), F.lit(0)).alias(n) for n, x in zip(names, dimensions.values(), strict=True))))
     spans = [*names, "text_crc32", "doc_id"]
     whole = rows.agg(F.sum("size").alias("bytes"), *(f(n).alias(f"{k}_{n}") for n in spans for k, f in (("low", F.min), ("high", F.max)))).first()
@@ -82,7 +82,7 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
             raise ValueError("pass shards or a positive target_bytes")
         shards = max(1, round(total / target_bytes))
     ranges = [(whole[f"low_{n}"], whole[f"high_{n}"]) for n in spans]
-    placed = rows.withColumn("shard", F.lit(0))
+    placed = rows
     parts = [Part(0, shards)] if total else []
     while parts := [p for p in parts if p.leaves > 1]:
         spark, open_parts = documents.sparkSession, {p.first: p for p in parts}
@@ -111,6 +111,6 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
                                      "shard int, dimension int, left int, c0 long, c1 long, c2 long")
         beyond = F.struct(F.get(F.array(*names), "dimension").alias("c0"), F.col("text_crc32").alias("c1"), F.col("doc_id").alias("c2")) > F.struct("c0", "c1", "c2")
         placed = (placed.join(F.broadcast(cuts), "shard", "left")
-                  .withColumn("shard", F.col("shard") + F.when(beyond, F.col("left")).otherwise(0)).drop(*cuts.columns[1:]))
+                  .withColumn("shard", F.col("shard") + F.when(beyond & F.col("left").isNotNull(), F.col("left")).otherwise(0)).drop(*cuts.columns[1:]))
         parts = [x for p in parts for x in (Part(p.first, p.leaves // 2), Part(p.first + p.leaves // 2, p.leaves - p.leaves // 2))]
     return with_offset(placed, "shard", F.lit(1), "doc_id").select("doc_id", "size", "text_crc32", "shard", F.col("offset").alias("slot"))

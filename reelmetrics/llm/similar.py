@@ -234,6 +234,6 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, size: int =
     per_variant = (variants.join(classes, "variant", "left").join(links, "variant", "left")
                    .select("high", "low", F.coalesce("component", "variant").alias("class_id"),
                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    told = signed.select("doc_id", "high", "low").join(per_variant, ["high", "low"]).drop("high", "low")
+    told = signed.select("doc_id", "high", "low").join(per_variant, ["high", "low"]).drop("high", "low").dropDuplicates(["doc_id"])
     return (documents.select("doc_id").join(told, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links")))
