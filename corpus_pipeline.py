@@ -46,13 +46,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sizes = source_sizes(docs)
     words = [size for _, size in sizes]
     more = weighted_targets(words, [(3, 1, 2)[i % 3] for i in range(len(words))], 0.5 * sum(words), 1)
-    return mixed_documents(docs, mix(docs, sizes, [a + b for a, b in zip(words, more, strict=True)]))
+    return mixed_documents(mix(docs, sizes, [a + b for a, b in zip(words, more, strict=True)]))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's shard and slot; shards hold nearly equal bytes. Both uses of a document have slots of their own."""
     use = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length("text"))))
-    rows = docs.withColumn("use_id", 2 * F.col("doc_id") + use)
+    rows = docs.drop("shard", "slot").withColumn("use_id", 2 * F.col("doc_id") + use)
     slots = kd_shards(rows.withColumn("doc_id", F.col("use_id")), shards=SHARDS).select(F.col("doc_id").alias("use_id"), "shard", "slot")
     return rows.join(slots, "use_id").drop("use_id")
 
