@@ -24,8 +24,7 @@ def genre_lookup(genres: DataFrame) -> list[tuple[int, str]]:
     decoding expression instead of a join.
     """
     rows = (genres.where(F.col("genre_id").between(0, GENRE_FLAG_COUNT - 1))
-            .select("genre_id", "genre").distinct()
-            .limit(GENRE_FLAG_COUNT * 4).collect())
+            .select("genre_id", "genre").distinct().collect())
     lookup: dict[int, str] = {}
     for row in rows:
         if row.genre_id in lookup and lookup[row.genre_id] != row.genre:

@@ -2,18 +2,13 @@
 
 * distinct raters per film: HyperLogLog++ sketches (``approx_count_distinct``);
 * quantiles of activity per rater: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy-hitter films: one pass in which each task keeps only the films that
-  are frequent within its own rows, then the few survivors are added up.
+* heavy-hitter films: row counts per film against the table's row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_raters_by_film(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -32,45 +27,11 @@ def user_activity_quantiles(ratings: DataFrame, percentiles: tuple[float, ...] =
         F.col("ratings_per_user").cast("long").alias("ratings_per_user"))
 
 
-_LOCAL_SCHEMA = T.StructType([
-    T.StructField("item_id", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _local_heavy(min_share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            c = batch["item_id"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        keep = counts[counts >= min_share * rows]
-        out = pd.DataFrame({"item_id": keep.index.astype("int64"), "n": keep.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"item_id": [-1], "n": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
-
-
-def approx_heavy_hitter_films(ratings: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Films holding at least ``share`` of all rating rows, with estimated row counts.
+def approx_heavy_hitter_films(ratings: DataFrame, share: float = 0.01) -> DataFrame:
+    """Films holding at least ``share`` of all rating rows, with their row counts.
 
-    Each task counts its own rows and keeps films whose local share is at
-    least ``error``: a film below that share in a task loses at most
-    ``error`` times that task's rows, so estimates are low by at most
-    ``error * N``, and a film with ``share`` overall has at least that share
-    in some task. At most 1/error films per task leave the task. Films whose
-    estimate reaches ``share - error`` are returned.
+    Counts are combined before the shuffle, so a task sends one row per film, and they are exact.
     """
-    local = ratings.select("item_id").mapInPandas(_local_heavy(error), _LOCAL_SCHEMA)
-    summed = local.groupBy("is_total", "item_id").agg(F.sum("n").alias("n"))
-    # At most 1/error rows per task reach this table, so the grand total is a window over it.
-    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy())
-    with_total = summed.withColumn("total", total)
-    return (with_total.where(~F.col("is_total") & (F.col("n") >= (share - error) * F.col("total")))
-            .select("item_id", F.col("n").cast("long").alias("estimated_rows")))
+    least = share * ratings.count()
+    return (ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("estimated_rows"))
+            .where(F.col("estimated_rows") >= F.lit(least)))

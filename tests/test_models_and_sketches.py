@@ -3,6 +3,7 @@
 import os
 
 import duckdb
+import pytest
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -138,18 +139,22 @@ def test_recommendations_match_a_plain_python_computation(spark, sf0001):
     votes = rated.merge(links, on="item_id")
     votes["w"] = votes["similarity"] * votes["resid"]
     agg = votes.groupby(["user_id", "neighbor_id"]).agg(w=("w", "sum"), s=("similarity", "sum")).reset_index()
-    seen = set(zip(rated["user_id"], rated["item_id"]))
+    every = spark.read.parquet(f"{sf0001}/ratings.parquet").select("user_id", "item_id").distinct().collect()
+    seen = {(r.user_id, r.item_id) for r in every}
     catalogued = set(duckdb.sql(f"select item_id from '{sf0001}/films.parquet'").fetchnumpy()["item_id"].tolist())
-    expected = {}
-    for r in agg.itertuples():
-        if (r.user_id, r.neighbor_id) in seen or r.neighbor_id not in catalogued:
-            continue
-        pred = mu + b_i.get(r.neighbor_id, 0.0) + b_u.get(r.user_id, 0.0) + r.w / r.s
-        expected[(r.user_id, r.neighbor_id)] = min(max(pred, 1.0), 5.0)
-    for r in recs.itertuples():
-        assert abs(expected[(r.user_id, r.item_id)] - r.predicted_rating) < 1e-9
-    for u, group in recs.groupby("user_id"):
-        mine = sorted(group["predicted_rating"], reverse=True)
-        best = sorted((v for (uu, _), v in expected.items() if uu == u), reverse=True)[:len(mine)]
-        assert len(mine) == min(10, sum(1 for (uu, _) in expected if uu == u))
-        assert all(abs(a - b) < 1e-9 for a, b in zip(mine, best))
+    adjust = {(r.user_id, r.neighbor_id): r.w / r.s for r in agg.itertuples()}
+    got = {u: g.sort_values("rank") for u, g in recs.groupby("user_id")}
+    for u in {u for u, _ in seen}:
+        rows_of_user = got.get(u, recs.head(0))
+        score = {i: mu + b_i.get(i, 0.0) + b_u.get(u, 0.0) + adjust.get((u, i), 0.0) for i in catalogued if (u, i) not in seen}
+        best = sorted(score.values(), reverse=True)[:10]
+        assert len(rows_of_user) == len(best)
+        for r, value in zip(rows_of_user.itertuples(), best):
+            assert abs(score[r.item_id] - value) < 1e-9
+            assert abs(min(max(value, 1.0), 5.0) - r.predicted_rating) < 1e-9
+
+
+def test_an_unfinished_bias_fit_is_an_error(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/ratings.parquet").where("rating between 1 and 5")
+    with pytest.raises(RuntimeError, match="tolerance"):
+        models.fit_regularized_biases(rows, max_iter=1)

@@ -95,6 +95,16 @@ def test_applying_deliveries_twice_adds_nothing(spark, sf0001, scratch):
     assert_same_rows(spark_rows(merged), spark_rows(jobs.merge_new_ratings(spark, sf0001)))
 
 
+def test_rejects_of_earlier_deliveries_are_kept(spark, sf0001, scratch):
+    w = RatingsWarehouse(spark, sf0001)
+    table, rejects = os.path.join(scratch, "ratings_table"), os.path.join(scratch, "rejects")
+    ingest.start_ratings_table(w.ratings, table)
+    half = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
+    for part in (half, ~half, half):
+        ingest.apply_rating_deliveries(spark, table, w.rating_lines.where(part), rejects)
+    assert_same_rows(spark_rows(spark.read.parquet(rejects)), spark_rows(jobs.rating_line_rejects(spark, sf0001)))
+
+
 def test_applying_deliveries_in_two_parts_numbers_lines_once(spark, sf0001, scratch):
     w = RatingsWarehouse(spark, sf0001)
     table = os.path.join(scratch, "ratings_table")
