@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from .batches import slices
 
 LEAST_PAGES = 4
+SALTS = 64
 HIDDEN = "script style noscript template head title textarea select svg iframe object math canvas"
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(?P<skip>" + HIDDEN.replace(" ", "|") + r")\b(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=skip)\s*+>|\Z)"
@@ -131,5 +132,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     a host is dropped only outside an article element, so copied articles stay whole.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host"))
-    return (rows.join(templates(rows.select("host", "page_id", "html")), "host", "left")
+    # Each template is repeated, so that the pages of a very large host meet it in many tasks.
+    known = templates(rows.select("host", "page_id", "html")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(known, ["host", "salt"], "left")
             .select("page_id", "url", "html", "template").mapInArrow(_extracted, "page_id long, url string, text string"))
