@@ -86,6 +86,11 @@ def legacy_release_year(release_date: Column) -> Column:
             .otherwise(F.substring(d, 7, 4)))
 
 
+def lacks_legacy_year(release_date: Column) -> Column:
+    """Whether the date is too short for a legacy year label (2 to 9 characters)."""
+    return F.length(F.coalesce(release_date, F.lit(""))).between(2, 9)
+
+
 def empty_if_null(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
 

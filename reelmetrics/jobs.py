@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.functions.columns import genre_lookup
 from reelmetrics.plans import (
-    analytics, approx, batch, dimensions, ingest, models, quality, reports, similarity, splits,
+    analytics, approx, batch, dimensions, ingest, models, quality, refresh, release, reports, similarity, splits,
 )
 from reelmetrics.sources import deliveries
 from reelmetrics.streaming import deliveries as streams
@@ -120,6 +120,21 @@ def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.report_documents(w.ratings, w.films, w.genres, w.viewers)
 
 
+def legacy_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return batch.report_documents(w.ratings, w.films, w.genres, w.viewers, legacy=True)
+
+
+def top_films_by_year_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return reports.top_films_by_year_legacy(w.ratings, w.films)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return refresh.refresh_reports(w.ratings, w.films, w.viewers, w.genres, w.rating_lines, w.film_lines, w.viewer_lines)
+
+
 def top_genres_by_user_text(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return batch.top_genres_by_user_text(w.ratings, w.films, w.genres)
@@ -186,6 +201,10 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.user_sessions(_wh(spark, data_dir).ratings)
 
 
+def session_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.session_rating_drift(_wh(spark, data_dir).ratings)
+
+
 def genre_share_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return analytics.genre_share_by_gender(w.ratings, w.films, w.genres, w.viewers)
@@ -265,6 +284,15 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.holdout_split(_wh(spark, data_dir).ratings)
 
 
+def split_sets_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.split_sets_from_files(_wh(spark, data_dir).rating_lines)
+
+
+def release_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return release.release_dataset(w.ratings, w.films, w.viewers).ratings
+
+
 # Deliveries ----------------------------------------------------------------
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,16 +93,56 @@ def group_positions(df: DataFrame, group: Sequence[str], order: str, bucket_widt
     no task sorts more than ``bucket_width`` rows of one group; the result
     does not depend on the bucket width.
     """
-    bucket: Column = F.floor(F.col(order) / F.lit(bucket_width))
+    return bucketed_positions(df, group, [order], F.floor(F.col(order) / F.lit(bucket_width)), pos_col)
+
+
+def bucketed_positions(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
+                       pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
+    """Add ``pos`` = 1, 2, ... within each group in ``order``, and optionally the group's row total.
+
+    ``bucket`` must not decrease in ``order``. Rows are numbered inside (group,
+    bucket), so no task sorts more than one bucket of a group. Group columns
+    must not be null.
+    """
     with_bucket = df.withColumn("_bucket", bucket)
-    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(order))
+    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
     numbered = with_bucket.withColumn("_local", local)
     counts = with_bucket.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_n").over(whole).alias("_total"))
     joined = numbered.join(offsets, [*group, "_bucket"])
-    return (joined.withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_local", "_offset"))
+    extra = [(F.col("_offset") + F.col("_local")).cast("long").alias(pos_col)]
+    if total_col:
+        extra.append(F.col("_total").cast("long").alias(total_col))
+    return joined.select(*df.columns, *extra)
+
+
+def line_positions(df: DataFrame, files: Sequence[str], line: str, pos_col: str = "pos",
+                   lines_per_block: int = 1 << 20) -> DataFrame:
+    """Add ``pos`` = 1..N over all lines, ordered by the ``files`` columns and then by ``line``.
+
+    ``files`` names the columns that identify a file, most significant first;
+    ``line`` is an integer unique within a file. Lines are counted per block
+    of ``lines_per_block`` line numbers. The counts are added up over the values
+    of the first column (one row per delivery or file), then over the blocks
+    inside each value, so one large delivery still spreads over many tasks.
+    """
+    first, *more = files
+    blocks = [*files, "_block"]
+    with_block = df.withColumn("_block", F.floor(F.col(line) / F.lit(lines_per_block)))
+    counts = with_block.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.unboundedPreceding, -1)
+    earlier = (counts.groupBy(first).agg(F.sum("_n").alias("_all"))
+               .select(first, F.coalesce(F.sum("_all").over(Window.orderBy(first).rowsBetween(*before)), F.lit(0))
+                       .alias("_earlier")))
+    within = Window.partitionBy(first).orderBy(*more, "_block").rowsBetween(*before)
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(earlier, first)
+               .select(*blocks, (F.col("_earlier") + F.col("_offset")).alias("_offset")))
+    local = F.row_number().over(Window.partitionBy(*blocks).orderBy(line))
+    return (with_block.withColumn("_local", local).join(offsets, blocks)
+            .select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(pos_col)))
 
 
 def order_statistics(df: DataFrame, key: str, ranks: Sequence[int], buckets: int = 1024,

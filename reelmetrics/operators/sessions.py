@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
                  bucket_seconds: int = 3600) -> DataFrame:
-    """One row per (key, session_no) with session_start, session_end and rows.
+    """One row per (key, session_no) with session_start, session_end and rows."""
+    return (session_numbers(df, key, ts, gap_seconds, bucket_seconds).groupBy(key, "session_no")
+            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
+                 F.sum("_n").cast("long").alias("rating_rows")))
+
+
+def session_numbers(df: DataFrame, key: str, ts: str, gap_seconds: int,
+                    bucket_seconds: int = 3600) -> DataFrame:
+    """One row per (key, ts) with its session_no and its number of rows, ``_n``.
 
     A session starts at a key's first timestamp and wherever the next
     timestamp exceeds the previous one by more than ``gap_seconds``; equal
@@ -64,11 +72,8 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
         key, "_bucket",
         (F.col("_breaks_through_bucket") - F.col("_local_breaks")).alias("_offset"))
 
-    numbered = points.join(summary, [key, "_bucket"]).withColumn(
-        "session_no", (F.col("_offset") + F.col("_local_breaks_so_far")).cast("int"))
-    return (numbered.groupBy(key, "session_no")
-            .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
-                 F.sum("_n").cast("long").alias("rating_rows")))
+    session_no = (F.col("_offset") + F.col("_local_breaks_so_far")).cast("int")
+    return points.join(summary, [key, "_bucket"]).select(key, ts, "_n", session_no.alias("session_no"))
 
 
 def change_versions(df: DataFrame, key: str, order: list[str], attrs: list[str], bucket: Column) -> DataFrame:

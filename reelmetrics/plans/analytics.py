@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.columns import utc_day, utc_month, utc_year
-from reelmetrics.operators.sessions import gap_sessions
+from reelmetrics.operators.positions import bucketed_positions
+from reelmetrics.operators.sessions import gap_sessions, session_numbers
 from reelmetrics.operators.stats import mean, rating_stats, roll_up_stats
 from reelmetrics.plans.inputs import explode_genres, film_catalog, rating_rows, viewer_rows
 
@@ -121,6 +122,37 @@ def user_sessions(ratings: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     return sessions.select("user_id", "session_no", "session_start", "session_end", "rating_rows")
 
 
+def session_positions(ratings: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """Each valid rating with its session, its position there (by time, then line) and the session's number of valid ratings.
+
+    Ratings that are null or out of range hold a session together but have no position.
+    """
+    timed = ratings.where(F.col("ts").isNotNull()).select("user_id", "ts", "seq", "rating")
+    sessions = session_numbers(timed, "user_id", "ts", gap_seconds, bucket_seconds).drop("_n")
+    rated = timed.where(F.col("rating").between(1, 5)).join(sessions, ["user_id", "ts"])
+    return bucketed_positions(rated, ["user_id", "session_no"], ["ts", "seq"],
+                              F.floor(F.col("ts") / F.lit(bucket_seconds)), total_col="rated_rows")
+
+
+def session_rating_drift(ratings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per session of two or more valid ratings, the mean of its first and of its last half, and whether it fell.
+
+    The middle rating of an odd number belongs to neither half.
+    """
+    half, pos, n = F.floor(F.col("rated_rows") / 2), F.col("pos"), F.col("rated_rows")
+    sums = (session_positions(ratings, gap_seconds).where(n >= 2).groupBy("user_id", "session_no", "rated_rows")
+            .agg(F.sum(F.when(pos <= half, F.col("rating")).otherwise(0)).alias("early"),
+                 F.sum(F.when(pos > n - half, F.col("rating")).otherwise(0)).alias("late")))
+    return sums.select("user_id", "session_no", "rated_rows", mean(F.col("early"), half).alias("early_avg"),
+                       mean(F.col("late"), half).alias("late_avg"), (F.col("late") < F.col("early")).alias("later_lower"))
+
+
+def rating_by_session_position(ratings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Number and mean of the valid ratings at each position over all sessions."""
+    return (rating_stats(session_positions(ratings, gap_seconds), ["pos"])
+            .select(F.col("pos").alias("position"), "rating_count", "avg_rating"))
+
+
 def _matched_segment_film_counts(ratings: DataFrame, viewers: DataFrame, segment: str) -> DataFrame:
     matched = (rating_rows(ratings).select("user_id", "item_id")
                .join(viewer_rows(viewers).select("user_id", segment), "user_id"))

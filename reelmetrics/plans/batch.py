@@ -11,7 +11,7 @@ writer also persists the shared aggregates across its thirteen writes.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators.ranking import ranked_lists
 from reelmetrics.plans import reports
 from reelmetrics.plans.reports import BY_COUNT, BY_MEAN, ReportInputs
-from reelmetrics.sinks.writers import write_ranked_lists, write_text_lines, write_top_films
+from reelmetrics.sinks.writers import write_ranked_lists, write_table, write_text_lines, write_top_films
 
 DEMOGRAPHICS = ["age_band", "gender", "occupation"]
 
@@ -83,17 +83,37 @@ REPORTS: tuple[ReportSpec, ...] = (
 )
 
 
+# What the legacy collections hold instead: film reports with each other's metric,
+# genres by occupation grouped by gender, and legacy year labels.
+LEGACY_BUILDS = {
+    "top_films_by_gender": _films_by("gender", BY_COUNT),
+    "most_discussed_films_by_gender": _films_by("gender", BY_MEAN),
+    "top_films_by_occupation": _films_by("occupation", BY_COUNT),
+    "most_discussed_films_by_occupation": _films_by("occupation", BY_MEAN),
+    "top_films_by_year_genre": lambda i: reports.top_films_by_year_genre_from(i.with_legacy_years(), 5),
+    "most_discussed_genres_by_occupation":
+        lambda i: _genres_by("gender", BY_COUNT)(i).withColumnRenamed("gender", "occupation"),
+    "top_films_by_year": lambda i: reports.top_films_by_year_from(i.with_legacy_years(), 5),
+}
+LEGACY_REPORTS = tuple(replace(spec, build=LEGACY_BUILDS.get(spec.name, spec.build)) for spec in REPORTS)
+
+
+def _specs(legacy: bool) -> tuple[ReportSpec, ...]:
+    return LEGACY_REPORTS if legacy else REPORTS
+
+
 def _ranked_rows(spec: ReportSpec, result: DataFrame) -> DataFrame:
     key = F.col(spec.group).cast("string") if spec.group else F.lit(None).cast("string")
     return result.select(F.lit(spec.name).alias("report"), key.alias("group_key"),
                          F.col("rank").cast("int").alias("rank"), F.col(spec.label).alias("label"))
 
 
-def all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame) -> DataFrame:
+def all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame,
+                legacy: bool = False) -> DataFrame:
     """Every ranked entry of the thirteen reports as (report, group_key, rank, label)."""
     inputs = ReportInputs(ratings, films, genres, viewers)
     inputs.checkpoint_segment_stats(DEMOGRAPHICS)
-    parts = [_ranked_rows(spec, spec.build(inputs)) for spec in REPORTS]
+    parts = [_ranked_rows(spec, spec.build(inputs)) for spec in _specs(legacy)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -109,28 +129,32 @@ def _documents(spec: ReportSpec, result: DataFrame) -> DataFrame:
                         F.lit(None).cast("int").alias("doc_no"))
 
 
-def report_documents(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame) -> DataFrame:
+def report_documents(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame,
+                     legacy: bool = False) -> DataFrame:
     """The thirteen collections as rows (collection, key, labels, rating, doc_no).
 
     The overall top films become one document per film (key = title, rating
     = mean, doc_no = rank); every other report becomes one document per group
-    with its labels in rank order.
+    with its labels in rank order. ``legacy`` gives the collections their
+    legacy contents; films whose date is too short for a legacy year label
+    are then missing from the two collections by year.
     """
     inputs = ReportInputs(ratings, films, genres, viewers)
     inputs.checkpoint_segment_stats(DEMOGRAPHICS)
-    return reduce(DataFrame.unionByName, [_documents(spec, spec.build(inputs)) for spec in REPORTS])
+    return reduce(DataFrame.unionByName, [_documents(spec, spec.build(inputs)) for spec in _specs(legacy)])
 
 
 def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers: DataFrame,
                       out_dir: str, fmt: str = "json", mode: str = "overwrite",
-                      options: dict[str, str] | None = None) -> list[str]:
+                      options: dict[str, str] | None = None, legacy: bool = False) -> list[str]:
     """Compute the thirteen reports once and write each to ``<out_dir>/<collection>``.
 
     Each collection is replaced as a whole (``mode='overwrite'``), so a rerun,
     or a restart after a stop, leaves every collection holding its report
     exactly once. ``fmt`` and ``options`` pass through to the DataFrame
     writer, so a document-store connector can be used in place of files.
-    Shared aggregates are persisted for the duration of the writes.
+    Shared aggregates are persisted for the duration of the writes. With
+    ``legacy`` the films without a legacy year label go to ``<out_dir>/filmsWithoutYear``.
     """
     inputs = ReportInputs(ratings, films, genres, viewers)
     shared = [inputs.catalog, inputs.item_stats, _demographic(inputs)]
@@ -138,7 +162,7 @@ def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, v
         df.persist(StorageLevel.MEMORY_AND_DISK)
     written = []
     try:
-        for spec in REPORTS:
+        for spec in _specs(legacy):
             result = spec.build(inputs)
             path = f"{out_dir.rstrip('/')}/{spec.collection}"
             if spec.group is None:
@@ -146,12 +170,23 @@ def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, v
             else:
                 written.append(write_ranked_lists(result, spec.group, spec.label, path, spec.key_field,
                                                   spec.values_field, fmt, mode, options))
+        if legacy:
+            written.append(write_table(reports.films_without_legacy_year(films), f"{out_dir.rstrip('/')}/filmsWithoutYear", fmt, mode))
     finally:
         for df in shared:
             df.unpersist()
     return written
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The entries of two ``all_reports`` results whose label differs, or that only one of them has."""
+    both = before.withColumn("after", F.lit(False)).unionByName(after.withColumn("after", F.lit(True)))
+    labels = both.groupBy("report", "group_key", "rank").agg(
+        F.max(F.when(~F.col("after"), F.col("label"))).alias("old_label"),
+        F.max(F.when(F.col("after"), F.col("label"))).alias("new_label"))
+    return labels.where(~F.col("old_label").eqNullSafe(F.col("new_label")))
+
+
 def top_genres_by_user_text(ratings: DataFrame, films: DataFrame, genres: DataFrame, k: int = 5) -> DataFrame:
     """One text line per rater: '(<user_id>,[<genre>, <genre>, ...])' in rank order."""
     ranked = reports.top_genres_by_user(ratings, films, genres, k)

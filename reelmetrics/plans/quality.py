@@ -2,9 +2,9 @@
 
 Row-level checks are plain column expressions. Checks that compare a row with
 other rows (repeats, unknown ids, conflicting dimension rows) are written as
-an aggregation followed by a join, never as a window over the compared group,
-so a group holding a large share of all rows is split by adaptive skew
-handling instead of landing in one task.
+an aggregation followed by a join, never as a window over the compared group.
+Ratings meet the catalogue in a spread join, so those of one very popular film
+are checked in many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmetrics.operators.joins import spread_join
 from reelmetrics.plans.inputs import film_catalog
 from reelmetrics.sinks.writers import write_split
 
@@ -61,10 +62,11 @@ def validate_ratings(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -
 
 
 def _with_reasons(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> DataFrame:
-    first_seq = ratings.groupBy(*CONTENT).agg(F.min("seq").alias("_first_seq"))
-    tagged = (ratings
-              .join(_known_ids(viewers, "user_id", "_known_user"), "user_id", "left")
-              .join(_known_ids(films, "item_id", "_known_film"), "item_id", "left")
+    # Only content that occurs more than once can repeat.
+    first_seq = (ratings.groupBy(*CONTENT).agg(F.min("seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > 1).drop("_n"))
+    known = spread_join(ratings, _known_ids(films, "item_id", "_known_film"), ["item_id"], "user_id", "left")
+    tagged = (known.join(_known_ids(viewers, "user_id", "_known_user"), "user_id", "left")
               .join(first_seq.withColumnRenamed("user_id", "_u").withColumnRenamed("item_id", "_i")
                     .withColumnRenamed("rating", "_r").withColumnRenamed("ts", "_t"),
                     (F.col("user_id").eqNullSafe(F.col("_u")) & F.col("item_id").eqNullSafe(F.col("_i"))

@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmetrics.functions.columns import lacks_legacy_year
 from reelmetrics.operators.ranking import top_k, top_k_per_group
 from reelmetrics.operators.stats import population_stddev, rating_stats, roll_up_stats
 from reelmetrics.plans.inputs import explode_genres, film_catalog, rating_rows, viewer_rows
@@ -79,6 +80,12 @@ class ReportInputs:
             raise ValueError("this report needs the viewers table")
         return self._get("viewer_rows", lambda: viewer_rows(self.viewers))
 
+    def with_legacy_years(self) -> ReportInputs:
+        """The same inputs with legacy year labels, without the films whose date is too short for one."""
+        films = self.films.where(~lacks_legacy_year(F.col("release_date")))
+        return self._get("with_legacy_years", lambda: ReportInputs(
+            self.ratings, films, self.genres, self.viewers, True, {"item_stats": self.item_stats}))
+
     def segment_stats(self, segments: Sequence[str]) -> DataFrame:
         """Sums and counts per (segments..., item_id) over ratings matched to viewer rows.
 
@@ -173,6 +180,17 @@ def top_films_by_year(ratings, films, k: int = 5, legacy: bool = False) -> DataF
     return top_films_by_year_from(ReportInputs(ratings, films, legacy=legacy), k)
 
 
+def top_films_by_year_legacy(ratings: DataFrame, films: DataFrame, k: int = 5) -> DataFrame:
+    """For each legacy year label, the k films with the highest mean; see ``films_without_legacy_year``."""
+    ranked = top_films_by_year_from(ReportInputs(ratings, films).with_legacy_years(), k)
+    return ranked.withColumnRenamed("release_year", "year_label")
+
+
+def films_without_legacy_year(films: DataFrame) -> DataFrame:
+    """The films that reports by legacy year leave out, with the date that is too short."""
+    return films.where(lacks_legacy_year(F.col("release_date"))).select("item_id", "release_date").distinct()
+
+
 def top_films_min_count(ratings, films, k: int = 10, m: int = 50) -> DataFrame:
     """The k films with the highest mean among films with at least m rating rows."""
     inputs = ReportInputs(ratings, films)

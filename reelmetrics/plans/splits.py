@@ -12,11 +12,12 @@ are numbered in bounded buckets (``reelmetrics.operators.positions``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.operators.positions import group_positions, order_statistics
+from reelmetrics.operators.positions import group_positions, line_positions, order_statistics
 from reelmetrics.session import checkpoint_dir
+from reelmetrics.sources import deliveries
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts", "seq")
 
@@ -59,19 +60,56 @@ def holdout_split(ratings: DataFrame, start: int = 1, stop: int = 10, max_test:
     """
     positioned = group_positions(ratings.select(*RATING_COLUMNS), ["user_id"], "seq", bucket_width,
                                  pos_col="user_pos")
+    split = F.when(_is_test(positioned, start, stop, max_test), F.lit("test")).otherwise(F.lit("base"))
+    return positioned.select(*RATING_COLUMNS, "user_pos", split.alias("split"))
+
+
+def _is_test(positioned: DataFrame, start: int, stop: int, max_test: int) -> Column:
+    """Whether a row is among the first ``max_test`` by seq with ``start <= user_pos <= stop``."""
     is_candidate = F.col("user_pos").between(start, stop)
-    is_test = is_candidate
     if max_test > 0:
         # The cap keeps candidates up to the max_test-th by seq; that seq is found
         # exactly on the candidates alone (at most stop - start + 1 per rater),
         # materialised once in the checkpoint folder.
-        checkpoint_dir(ratings.sparkSession)
+        checkpoint_dir(positioned.sparkSession)
         candidates = positioned.where(is_candidate).select("seq").checkpoint()
         if candidates.count() > max_test:
             last = order_statistics(candidates, "seq", [max_test])[max_test]
-            is_test = is_candidate & (F.col("seq") <= F.lit(last))
-    split = F.when(is_test, F.lit("test")).otherwise(F.lit("base"))
-    return positioned.select(*RATING_COLUMNS, "user_pos", split.alias("split"))
+            return is_candidate & (F.col("seq") <= F.lit(last))
+    return is_candidate
+
+
+def split_sets_from_files(rating_lines: DataFrame, k: int = 5) -> DataFrame:
+    """Every valid delivered line with its fold and whether it is a test row of each hold-out preset.
+
+    Lines are ordered by file name, then by line number, whenever the files
+    arrived. Columns ``in_ua`` and ``in_ub`` mark the presets' test rows.
+    """
+    checkpoint_dir(rating_lines.sparkSession)
+    parsed = deliveries.parse_rating_lines(rating_lines).checkpoint()
+    n = parsed.count()
+    lines = line_positions(parsed, ["file_name"], "line_no", pos_col="seq")
+    positioned = group_positions(lines, ["user_id"], "seq", pos_col="user_pos").checkpoint()
+    fold = F.floor((F.col("seq") - 1) * k / F.lit(max(n, 1))) + 1
+    tests = [_is_test(positioned, *preset).alias(f"in_{name}") for name, preset in HOLDOUT_PRESETS.items()]
+    return positioned.select("file_name", "line_no", "user_id", "item_id", "rating", "ts", fold.cast("int").alias("fold"),
+                             "user_pos", *tests)
+
+
+def write_split_sets(sets: DataFrame, out_dir: str, k: int = 5, fmt: str = "parquet") -> list[str]:
+    """Write the sets ``u1`` to ``u<k>``, ``ua`` and ``ub`` of ``split_sets_from_files``, each as ``test`` and ``base``.
+
+    Every set is sorted by rater, then film.
+    """
+    tests = {f"u{i}": F.col("fold") == i for i in range(1, k + 1)} | {name: F.col(f"in_{name}") for name in HOLDOUT_PRESETS}
+    paths = []
+    for name, is_test in tests.items():
+        for part, rows in (("test", sets.where(is_test)), ("base", sets.where(~is_test))):
+            path = f"{out_dir.rstrip('/')}/{name}/{part}"
+            ordered = rows.orderBy("user_id", "item_id", "file_name", "line_no").select("user_id", "item_id", "rating", "ts")
+            ordered.write.mode("overwrite").format(fmt).save(path)
+            paths.append(path)
+    return paths
 
 
 def _sorted_for_export(df: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ strings read as '' rather than null, as they were written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmetrics.operators.positions import line_positions
 from reelmetrics.schemas import GENRE_FLAG_COUNT
 
 _COMMON = {"header": "false", "quote": "", "escape": "", "mode": "FAILFAST",
@@ -55,13 +56,17 @@ def read_ratings_text(spark: SparkSession, path: str, encoding: str = "UTF-8",
                       with_seq: bool = False) -> DataFrame:
     """Ratings from tab-separated text.
 
-    With ``with_seq`` the rows get ``seq``: an id increasing with file and
-    position in the file (unique, with gaps), for the line-order splits.
+    With ``with_seq`` the rows get ``seq`` = 1..N by file path, then by position
+    in the file, for the line-order splits.
     """
     df = _reader(spark, "\t", RATINGS_TEXT, encoding).csv(path)
-    if with_seq:
-        df = df.withColumn("seq", F.monotonically_increasing_id())
-    return df
+    if not with_seq:
+        return df
+    # Spark reads large files first and in pieces, so its row ids only order the rows within a piece.
+    pieces = df.select(*df.columns, F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row"))
+    rows = pieces.withColumn("_row", F.row_number().over(Window.partitionBy("_file", "_start").orderBy("_row")))
+    return line_positions(rows, ["_file", "_start"], "_row", pos_col="seq").drop("_file", "_start", "_row")
 
 
 def read_films_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

@@ -89,6 +89,33 @@ def _write(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+# The state before the first batch is kept like that of a batch.
+BEFORE_FIRST = -1
+
+
+def _start_state(df: DataFrame, root: str) -> None:
+    """Write the state before the first batch, unless there is a state already."""
+    if not committed_batches(df.sparkSession, root):
+        _write(df, root, BEFORE_FIRST)
+
+
+def _claim(spark: SparkSession, root: str) -> None:
+    """Tie a folder to the first stream that writes there, and refuse any other.
+
+    A stream keeps its id in its checkpoint. One with a new checkpoint counts
+    its batches from 0 again and would replace those in the folder.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if stream is None:
+        return
+    path = f"{root}/stream"
+    fs, done = _fs(spark, f"{path}/_SUCCESS")
+    if not fs.exists(done):
+        spark.createDataFrame([(stream,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    elif spark.read.text(path).first()[0] != stream:
+        raise ValueError(f"{root} belongs to a stream with another checkpoint; continue that one, or use a new folder")
+
+
 # ---------------------------------------------------------------------------
 # The ledger of delivered lines.
 
@@ -108,6 +135,7 @@ def new_lines(batch: DataFrame, batch_id: int, ledger_root: str) -> DataFrame:
     ledger holds.
     """
     spark = batch.sparkSession
+    _claim(spark, ledger_root)
     lines = deliveries.earliest_copies(batch).withColumn("file_bucket", file_bucket())
     buckets = [r.file_bucket for r in lines.select("file_bucket").distinct().collect()]
     earlier = (read_batches(spark, ledger_root, LEDGER_SCHEMA, before=batch_id)
@@ -198,15 +226,18 @@ STATS_SCHEMA = "item_id bigint, rating_sum bigint, rating_count bigint"
 TOP_SCHEMA = "rank int, item_id bigint, title string, avg_rating double"
 
 
-def _item_stats_step(batch: DataFrame, batch_id: int, out: str, ratings: DataFrame) -> DataFrame:
+def _start_item_stats(out: str, ratings: DataFrame) -> None:
+    """Begin the per-film totals with those of the ratings table."""
+    _start_state(rating_rows(ratings).groupBy("item_id")
+                 .agg(F.sum("rating").cast("long").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")),
+                 f"{out}/item_stats")
+
+
+def _item_stats_step(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
     """Add the batch's new valid lines to the per-film totals; return the new totals."""
     spark = batch.sparkSession
     stats_root = f"{out}/item_stats"
     previous = latest_state(spark, stats_root, STATS_SCHEMA, batch_id)
-    if previous is None:
-        previous = (rating_rows(ratings).groupBy("item_id")
-                    .agg(F.sum("rating").cast("long").alias("rating_sum"),
-                         F.count(F.lit(1)).alias("rating_count")))
     fresh = new_lines(batch, batch_id, f"{out}/ledger")
     parsed = deliveries.classify_rating_lines(fresh).where(F.col("reason").isNull())
     added = parsed.select("item_id", F.col("rating").cast("long").alias("rating_sum"),
@@ -221,9 +252,10 @@ def _item_stats_step(batch: DataFrame, batch_id: int, out: str, ratings: DataFra
 def item_stats_handler(out_dir: str, ratings: DataFrame) -> BatchHandler:
     """Keep per-film rating totals current: the ratings table plus every new valid line."""
     out = out_dir.rstrip("/")
+    _start_item_stats(out, ratings)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _item_stats_step(batch, batch_id, out, ratings)
+        _item_stats_step(batch, batch_id, out)
 
     return handle
 
@@ -244,8 +276,8 @@ def apply_delivery_to_item_stats(spark: SparkSession, out_dir: str, ratings: Dat
     applying the same delivery twice changes nothing. Returns the new totals.
     """
     out = out_dir.rstrip("/")
-    done = committed_batches(spark, f"{out}/item_stats")
-    _item_stats_step(delivered_lines, (done[-1] + 1) if done else 0, out, ratings)
+    _start_item_stats(out, ratings)
+    _item_stats_step(delivered_lines, committed_batches(spark, f"{out}/item_stats")[-1] + 1, out)
     return current_item_stats(spark, out)
 
 
@@ -258,12 +290,17 @@ def top_films_handler(out_dir: str, ratings: DataFrame, films: DataFrame, k: int
     out = out_dir.rstrip("/")
     titles = film_catalog(films).select("item_id", "title")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stats = _item_stats_step(batch, batch_id, out, ratings)
+    def best(stats: DataFrame) -> DataFrame:
         rated = (stats.withColumn("avg_rating", mean(F.col("rating_sum"), F.col("rating_count")))
                  .join(titles, "item_id"))
-        best = top_k(rated, [F.desc("avg_rating"), F.asc("title"), F.asc("item_id")], k)
-        _write(best.select("rank", "item_id", "title", "avg_rating"), f"{out}/top_films", batch_id)
+        first = top_k(rated, [F.desc("avg_rating"), F.asc("title"), F.asc("item_id")], k)
+        return first.select("rank", "item_id", "title", "avg_rating")
+
+    _start_item_stats(out, ratings)
+    _start_state(best(current_item_stats(ratings.sparkSession, out).drop("avg_rating")), f"{out}/top_films")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write(best(_item_stats_step(batch, batch_id, out)), f"{out}/top_films", batch_id)
 
     return handle
 
@@ -331,16 +368,15 @@ def film_upserts_handler(out_dir: str, films: DataFrame, genres: DataFrame) -> B
     out = out_dir.rstrip("/")
     lookup = genre_lookup(genres)
     stamp = ["received_at", "file_name", "line_no"]
+    _start_state(films.select(*FILMS.fieldNames()).distinct()
+                 .withColumn("received_at", F.lit(None).cast("timestamp"))
+                 .withColumn("file_name", F.lit(None).cast("string"))
+                 .withColumn("line_no", F.lit(None).cast("long")), f"{out}/catalog")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state_root = f"{out}/catalog"
         previous = latest_state(spark, state_root, CATALOG_SCHEMA, batch_id)
-        if previous is None:
-            previous = (films.select(*FILMS.fieldNames()).distinct()
-                        .withColumn("received_at", F.lit(None).cast("timestamp"))
-                        .withColumn("file_name", F.lit(None).cast("string"))
-                        .withColumn("line_no", F.lit(None).cast("long")))
         fresh = new_lines(batch, batch_id, f"{out}/ledger")
         classified = deliveries.classify_film_lines(fresh, lookup).persist()
         try:
