@@ -4,6 +4,9 @@
     python -m reelmetrics top_films /data/ratings-warehouse
     python -m reelmetrics all_reports /data/ratings-warehouse --out /data/out/all_reports --format parquet
     python -m reelmetrics write_reports /data/ratings-warehouse --out /data/out/reports --format json
+    python -m reelmetrics write_split_sets /data/ratings-warehouse --out /data/out/splits
+
+The commands that write several tables are those of ``WRITERS``.
 """
 
 from __future__ import annotations
@@ -13,7 +16,32 @@ import inspect
 import sys
 
 from reelmetrics import jobs
+from reelmetrics.plans import batch, refresh, release, splits
 from reelmetrics.session import build_session
+from reelmetrics.sources.tables import RatingsWarehouse
+from reelmetrics.streaming.deliveries import run_rating_ingest
+
+
+def _write_release(w: RatingsWarehouse, out: str, fmt: str) -> None:
+    release.write_release(release.release_dataset(w.ratings, w.films, w.viewers), w.genres, w.occupations, out)
+
+
+def _refresh(w: RatingsWarehouse, out: str, fmt: str) -> None:
+    # Tables written by an earlier refresh also say which delivered line each rating came from.
+    ratings = w.spark.read.parquet(w.path("ratings"))
+    refresh.refresh_reports(ratings, w.films, w.viewers, w.genres, w.rating_lines, w.film_lines, w.viewer_lines, out).show()
+
+
+# Commands that write several tables: (tables, output folder, format).
+WRITERS = {
+    "write_reports": lambda w, out, fmt: batch.write_all_reports(w.ratings, w.films, w.genres, w.viewers, out, fmt),
+    "write_legacy_reports":
+        lambda w, out, fmt: batch.write_all_reports(w.ratings, w.films, w.genres, w.viewers, out, fmt, legacy=True),
+    "write_split_sets": lambda w, out, fmt: splits.write_split_sets(splits.split_sets_from_files(w.rating_lines), out, fmt=fmt),
+    "write_release": _write_release,
+    "apply_deliveries": _refresh,
+    "ingest_ratings": lambda w, out, fmt: run_rating_ingest(w.spark, w.data_dir, out, "rating_lines*.parquet"),
+}
 
 
 def _queries() -> dict:
@@ -23,7 +51,7 @@ def _queries() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reelmetrics")
-    parser.add_argument("query", help="query name, 'list', or 'write_reports'")
+    parser.add_argument("query", help=f"query name, 'list', or one of {', '.join(WRITERS)}")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet for each table")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", help="writer format (parquet, json, csv, ...)")
@@ -37,14 +65,10 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data_dir:
         parser.error("data_dir is required")
     spark = build_session(args.master)
-    if args.query == "write_reports":
-        from reelmetrics.plans.batch import write_all_reports
-        from reelmetrics.sources.tables import RatingsWarehouse
+    if args.query in WRITERS:
         if not args.out:
-            parser.error("--out is required for write_reports")
-        w = RatingsWarehouse(spark, args.data_dir)
-        for path in write_all_reports(w.ratings, w.films, w.genres, w.viewers, args.out, fmt=args.format):
-            print(path)
+            parser.error(f"--out is required for {args.query}")
+        WRITERS[args.query](RatingsWarehouse(spark, args.data_dir), args.out, args.format)
         return 0
     if args.query not in queries:
         parser.error(f"unknown query {args.query!r}; try 'list'")
