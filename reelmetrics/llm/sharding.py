@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .offsets import with_offset
@@ -58,6 +58,14 @@ def _narrow(part: Part, slices: list, ranges: list[tuple[int, int]]) -> None:
     part.cut = (*part.fixed, last, *[HIGHEST] * (2 - depth))
 
 
+def _literals(spark: SparkSession, rows: list[tuple[int, ...]], schema: str) -> DataFrame:
+    """A small table of integers as SQL values, which needs no Python in any task."""
+    columns = [column.split() for column in schema.split(", ")]
+    values = ", ".join(f"({', '.join(map(str, row))})" for row in rows)
+    table = spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(name for name, _ in columns)})")
+    return table.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns))
+
+
 def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int | None = None,
               dimensions: dict[str, Column] | None = None) -> DataFrame:
     """Give each document a shard and a slot within it, with nearly equal bytes in every shard.
@@ -94,8 +102,8 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
                 part.want = row["bytes"] * (part.leaves // 2) / part.leaves
                 part.near = row["bytes"] / part.leaves / 1000
         while searched := [p for p in parts if p.cut is None]:
-            table = spark.createDataFrame(
-                [(p.first, p.dimension, len(p.fixed), *(p.fixed + [0, 0])[:2], p.low, p.high) for p in searched],
+            table = _literals(
+                spark, [(p.first, p.dimension, len(p.fixed), *(p.fixed + [0, 0])[:2], p.low, p.high) for p in searched],
                 "shard int, dimension int, depth int, f0 long, f1 long, low long, high long")
             key = F.get(F.array(*names), "dimension")
             value = F.get(F.array(key, "text_crc32", "doc_id"), "depth")
@@ -107,8 +115,8 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
                      .collect())
             for p in searched:
                 _narrow(p, sorted((r for r in found if r["shard"] == p.first), key=lambda r: r["at"]), ranges[-2:])
-        cuts = spark.createDataFrame([(p.first, p.dimension, p.leaves // 2, *p.cut) for p in parts],
-                                     "shard int, dimension int, left int, c0 long, c1 long, c2 long")
+        cuts = _literals(spark, [(p.first, p.dimension, p.leaves // 2, *p.cut) for p in parts],
+                         "shard int, dimension int, left int, c0 long, c1 long, c2 long")
         beyond = F.struct(F.get(F.array(*names), "dimension").alias("c0"), F.col("text_crc32").alias("c1"), F.col("doc_id").alias("c2")) > F.struct("c0", "c1", "c2")
         placed = (placed.join(F.broadcast(cuts), "shard", "left")
                   .withColumn("shard", F.col("shard") + F.when(beyond & F.col("left").isNotNull(), F.col("left")).otherwise(0)).drop(*cuts.columns[1:]))
