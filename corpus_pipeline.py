@@ -7,7 +7,7 @@ Parquet below the shared checkpoint folder and reads it again for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.contamination import find_items
@@ -50,11 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard and slot; shards hold nearly equal bytes. Both uses of a document have slots of their own."""
-    use = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length("text"))))
-    rows = docs.drop("shard", "slot").withColumn("use_id", 2 * F.col("doc_id") + use)
-    slots = kd_shards(rows.withColumn("doc_id", F.col("use_id")), shards=SHARDS).select(F.col("doc_id").alias("use_id"), "shard", "slot")
-    return rows.join(slots, "use_id").drop("use_id")
+    """Add each row's shard and slot; shards hold nearly equal bytes. Repeated rows have slots of their own."""
+    rows = kept(docs.select(F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("document"))
+                .withColumn("row", F.monotonically_increasing_id()))
+    slots = kd_shards(rows.select(F.col("row").alias("doc_id"), "document.text", "document.lang", "document.source"), shards=SHARDS)
+    return rows.join(slots.select(F.col("doc_id").alias("row"), "shard", "slot"), "row").select("document.*", "shard", "slot")
 
 
 STAGES = [

@@ -53,6 +53,19 @@ class Block(NamedTuple):
     aside: bool
 
 
+def _is_aside(tag: str, names: list[str]) -> bool:
+    """Whether a container's names say that it is no part of an article.
+
+    Names of a whole page or article often list what it has or is about ("has-sidebar",
+    "tag-social"), so there only a full name counts, and on the page's root none does.
+    """
+    if tag in ("html", "body"):
+        return False
+    if tag in ARTICLE:
+        return not ASIDE_WORDS.isdisjoint(names)
+    return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names if not name.startswith(("has-", "with-", "no-")))
+
+
 def blocks(html: str) -> Iterator[Block]:
     """The text blocks of a page in order, and a block without text for each container's begin."""
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
@@ -77,9 +90,10 @@ def blocks(html: str) -> Iterator[Block]:
             place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             del stack[place or len(stack):]
             continue
-        words = set(re.split(r"[^a-z]+", " ".join("".join(x) for x in NAMES.findall(found["more"])).lower())) - {""}
+        names = " ".join("".join(x) for x in NAMES.findall(found["more"])).lower().split()
+        words = set(re.split(r"[^a-z]+", " ".join(names))) - {""}
         _, path, article, aside = stack[-1]
-        aside |= bool(words & ASIDE_WORDS) or tag in ASIDE_TAGS and not (tag == "header" and article)
+        aside |= _is_aside(tag, names) or tag in ASIDE_TAGS and not (tag == "header" and article)
         stack.append((tag, f"{path}/{'.'.join([tag, *sorted(words)])}", article or tag in ARTICLE and not aside, aside))
         yield Block("", *stack[-1][1:])
     held.append(html[at:] if "<" not in html[at:] else re.sub(r"<[a-z/!][^<]*\Z", "", html[at:], flags=re.I))

@@ -67,7 +67,7 @@ def repeat_sketch(documents: DataFrame, length: int, cells: int) -> np.ndarray:
             place = place[starts]
             value = value[starts[np.flatnonzero(np.diff(place, prepend=-1))]]
             hit = np.sort(np.concatenate(_cells(value, cells)))
-            hit = hit[np.concatenate(([True] * min(2, len(hit)), hit[2:] != hit[:-2]))]
+            hit = hit[np.concatenate((np.ones(min(2, len(hit)), bool), hit[2:] != hit[:-2]))]
             ends = np.searchsorted(hit, np.arange(SLABS + 1) * slab)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLABS, dtype=np.int32)), lists((hit % slab).astype(np.uint32), ends)], ["slab", "hits"])
 
@@ -109,7 +109,7 @@ def drop_repeated_passages(documents: DataFrame, length: int = 20, cells: int =
     document. ``documents`` needs a unique ``doc_id`` and a ``text``; other columns are
     ignored. Returns ``doc_id``, ``text`` (the words that stay, joined by one space),
     ``n_words`` and ``n_removed``. Texts shorter than a window keep all their words; a null
-    text counts as one without words. ``cells`` (a multiple of 1024) sets the sketch's size:
+    text counts as one without words. A null ``doc_id`` comes after all others. ``cells`` (a multiple of 1024) sets the sketch's size:
     an eighth of so many bytes.
     """
     if length < 1 or cells % 1024:
@@ -160,4 +160,6 @@ def drop_repeated_passages(documents: DataFrame, length: int = 20, cells: int =
                 batch["doc_id"], pa.array(out, pa.binary()).cast(pa.string()),
                 pa.array(np.diff(bounds)), pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
-    return source.join(kept(first), "doc_id", "left").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+    first = kept(first.withColumnRenamed("doc_id", "holder"))
+    found = source.join(first, F.col("doc_id").eqNullSafe(F.col("holder")), "left").drop("holder")
+    return found.mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")

@@ -210,3 +210,22 @@ def test_benchmark_items_inside_long_documents(spark, documents, rows, nothing):
 def test_kept_words_have_the_digest_of_their_text(spark, documents):
     row = drop_repeated_passages(documents, cells=1 << 20).withColumn("digest", F.sha2("text", 256)).first()
     assert row.digest == hashlib.sha256(row.text.encode()).hexdigest()
+
+
+def test_passages_of_documents_without_id(spark):
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(None, f"{passage} own {passage}"), (7, f"{passage} seven"), (None, "few words")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_passages(documents, cells=1 << 20).collect()) == ["few words", "own", f"{passage} seven"]
+    alone = drop_repeated_passages(documents.where("doc_id is null"), cells=1 << 20)
+    assert sorted(r.text for r in alone.collect()) == ["few words", f"{passage} own"]
+
+
+def test_shards_of_the_pipeline_keep_repeated_rows(spark):
+    from corpus_pipeline import assign_shards
+
+    rows = [(i // 3, f"text {i // 3}", "en", "a", 6, "extra") for i in range(90)] + [(None, None, None, None, None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, row string")
+    got = assign_shards(spark, docs, "").collect()
+    assert Counter(tuple(r)[:6] for r in got) == Counter(rows)
+    assert len({(r["shard"], r["slot"]) for r in got}) == len(rows)
