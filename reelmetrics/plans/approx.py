@@ -1,6 +1,6 @@
 """Approximate statistics that stay cheap on the full ratings table.
 
-* distinct raters per film: HyperLogLog++ sketches (``approx_count_distinct``);
+* distinct raters per film: HyperLogLog sketches (``hll_sketch_agg``);
 * quantiles of activity per rater: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy-hitter films: row counts per film against the table's row count.
 """
@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_raters_by_film(ratings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per film (about 1% relative standard error by default)."""
+def approx_distinct_raters_by_film(ratings: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct raters per film, with a relative standard error below 1%.
+
+    A sketch lists the raters it has seen until they are many, so that those of
+    the many films with few ratings stay small.
+    """
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd=relative_sd).cast("long").alias("distinct_raters"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)), F.lit(0)).cast("long").alias("distinct_raters"))
 
 
 def user_activity_quantiles(ratings: DataFrame, percentiles: tuple[float, ...] = (0.5, 0.9, 0.99),
