@@ -30,9 +30,9 @@ from .batches import slices
 
 LEAST_PAGES = 4
 SALTS = 64
-HIDDEN = "script style noscript template head title textarea select svg iframe object math canvas"
+HIDDEN = "script style noscript template title textarea select svg iframe object canvas"
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(?P<skip>" + HIDDEN.replace(" ", "|") + r")\b(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=skip)\s*+>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<svg\b(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>|<(?P<skip>" + HIDDEN.replace(" ", "|") + r")\b(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=skip)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CONTAINERS = set("html body div section article main nav header footer aside form ul ol dl table fieldset dialog menu figure details".split())
