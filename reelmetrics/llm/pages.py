@@ -1,16 +1,18 @@
-"""Main text of web pages, by the template that pages of a host share.
+"""Main text of web pages, by the templates that pages of a host share.
 
 A page is read as a sequence of tokens: containers, each named by its path of tags and
-class words, and the blocks of text outside the article. A token's occurrence vector says how
-often each page of its host has it. Tokens with equal vectors form a class; a class found in at
-least half of the host's pages, and in ``LEAST_PAGES``, is part of the template. A container is on
-every page that has something inside it, so the classes nest by themselves. What lies between the
-template's tokens are its slots. The article's slots are returned. On a page without an
-article element, these are all slots but those whose container is named as a menu, a header, an
-advert and the like.
+class words, and the blocks of text outside article elements. A token's occurrence vector says how
+often each page of its host has it. Tokens with equal vectors, on at least ``LEAST_PAGES`` pages,
+form a class. Classes are nested by their order on the page: a class that has a container and
+text of the page's own between its tokens is the frame of a layout, and its texts belong to the
+template, however few of the host's pages have that layout. Any other class lies in a slot of a frame.
+It is an optional part of the template if at least half of the frame's pages have it, and
+else text that happens to be repeated, such as a copied article. What the template leaves are
+the page's slots.
 
 Vectors are compared by a hash combined over pages, so that a host with very many pages is
-summed up before the shuffle and never gathered.
+summed up before the shuffle and never gathered. Pages with the same containers look up their
+classes together.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -100,41 +103,109 @@ def blocks(html: str) -> Iterator[Block]:
     yield from text()
 
 
-def _token(block: Block) -> int:
-    return xxhash.xxh64_intdigest(f"{block.path}\n{block.text}") - (1 << 63)
+def _tokens_of(found: list[Block]) -> list[int]:
+    """The token of each block: odd for a container, even for a text, and 0 for all that is inside an article element."""
+    return [0 if "/article" in (b.path if b.text else b.path.rpartition("/")[0]) else
+            xxhash.xxh64_intdigest(f"{b.path}\n{b.text}") - (1 << 63) & -2 | (not b.text) for b in found]
+
+
+def _ends(found: list[Block]) -> list[int]:
+    """Where each container ends, as the position of the first block outside; a text ends after itself."""
+    ends, still = [0] * len(found), []
+    for i, block in enumerate(found):
+        depth = block.path.count("/")
+        while still and still[-1][1] >= depth + bool(block.text):
+            ends[still.pop()[0]] = i
+        if block.text:
+            ends[i] = i + 1
+        else:
+            still.append((i, depth))
+    for i, _ in still:
+        ends[i] = len(found)
+    return ends
+
+
+def _layout(tokens: list[int]) -> int:
+    """A hash of which containers a page has."""
+    return xxhash.xxh64_intdigest(repr(sorted({t for t in tokens if t & 1}))) - (1 << 63)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pages have each token, and their part of its vector, summed up for some pages at a time."""
     for batch in slices(batches, 500):
-        rows, tokens, times = [], [], []
-        for i, html in enumerate(batch["html"].to_pylist()):
-            for token, n in Counter(_token(b) for b in blocks(html or "") if not (b.in_article and b.text)).items():
-                rows.append(i)
-                tokens.append(token)
-                times.append(n)
-        at = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["host"].take(at), batch["page_id"].take(at), pa.array(tokens, pa.int64()), pa.array(times, pa.int32())],
-                                         ["host", "page_id", "token", "times"])
+        sums: dict[tuple[int, int, int], list[int]] = {}
+        for site, page, html in zip(batch["site"].to_pylist(), batch["page"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            tokens = _tokens_of([b for b in blocks(html or "") if not b.aside])
+            layout = _layout(tokens)
+            for token, n in Counter(tokens).items():
+                if token:
+                    known = sums.setdefault((site, layout, token), [0, 0])
+                    known[0] += 1
+                    known[1] ^= xxhash.xxh64_intdigest(f"{page} {n}") - (1 << 63)
+        columns = [*zip(*sums), *zip(*sums.values())] or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["site", "layout", "token", "pages", "vector"])
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 500):
+        pages = [[b for b in blocks(html or "") if not b.aside] for html in batch["html"].to_pylist()]
+        tokens = [_tokens_of(found) for found in pages]
+        yield pa.RecordBatch.from_arrays([
+            batch["page_id"], batch["url"], batch["site"], pa.array(map(_layout, tokens), pa.int64()),
+            pa.array([[b.text for b in found] for found in pages], pa.list_(pa.string())), pa.array(tokens, pa.list_(pa.int64())),
+            pa.array(map(_ends, pages), pa.list_(pa.int32())), pa.array([[b.in_article for b in found] for found in pages], pa.list_(pa.bool_()))],
+            ["page_id", "url", "site", "layout", "texts", "tokens", "ends", "in_article"])
+
+
+def slots(texts: list[str], tokens: list[int], ends: list[int], template: list[dict]) -> list[int]:
+    """Positions of the texts that the template leaves."""
+    classes = {x["token"]: x for x in template}
+    own = np.cumsum([0, *(bool(text) and token not in classes for text, token in zip(texts, tokens, strict=True))])
+    spans: dict[tuple[int, int], list[int]] = {}
+    for i, token in enumerate(tokens):
+        if token in classes and classes[token]["frame"]:
+            span = spans.setdefault((classes[token]["vector"], classes[token]["pages"]), [i, 0])
+            span[1] = max(span[1], ends[i])
+    frames = {key: span for key, span in spans.items() if own[span[1]] > own[span[0]]}
+
+    def in_template(i: int) -> bool:
+        if tokens[i] not in classes:
+            return False
+        vector, pages = classes[tokens[i]]["vector"], classes[tokens[i]]["pages"]
+        around = [n for (_, n), (first, end) in frames.items() if first <= i < end and n >= pages]
+        return (vector, pages) in frames or bool(around) and 2 * pages >= min(around)
+
+    return [i for i, text in enumerate(texts) if text and not in_template(i)]
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 500):
         out = []
-        for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True):
-            known, found = set(template or ()), [b for b in blocks(html or "") if b.text and not b.aside]
-            inside = [b.text for b in found if b.in_article]
-            out.append(" ".join(inside or [b.text for b in found if _token(b) not in known]))
+        for texts, tokens, ends, in_article, template in zip(*(batch[x].to_pylist() for x in ("texts", "tokens", "ends", "in_article", "template")), strict=True):
+            left = slots(texts, tokens, ends, template or [])
+            inside = [i for i in left if in_article[i]]
+            out.append(" ".join(texts[i] for i in inside or left))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(out, pa.string())], ["page_id", "url", "text"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """The tokens of each host's template; at most twice as many as a page of the host has."""
-    seen = pages.mapInArrow(_tokens, "host string, page_id long, token long, times int")
-    vectors = seen.groupBy("host", "token").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"))
-    classes = (vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens")))
-    hosts = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    return (classes.join(hosts, "host").where(F.col("pages") * 2 >= F.col("all_pages"))
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+    """The classes that pages of each layout have, token by token; at most as many as such a page has tokens.
+
+    A class can be a frame if it has a container and at least one more token.
+    """
+    seen = pages.mapInArrow(_tokens, "site long, layout long, token long, pages long, vector long")
+    # Spread by token first, so that both sums below need no further shuffle.
+    tokens = (seen.repartition("site", "token").groupBy("site", "token")
+              .agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.collect_set("layout").alias("layouts"))
+              .where(F.col("pages") >= LEAST_PAGES))
+    # Tokens with equal vectors are on the same pages, and so in the same layouts.
+    classes = (tokens.groupBy("site", "vector", "pages")
+               .agg(F.collect_list("token").alias("members"), F.first("layouts").alias("layouts"))
+               .withColumn("frame", (F.size("members") > 1) & F.exists("members", lambda x: x.bitwiseAND(F.lit(1)) == 1)))
+    return (classes.select("site", F.explode("layouts").alias("layout"), F.transform("members", lambda x: F.named_struct(
+                F.lit("token"), x, F.lit("vector"), "vector", F.lit("pages"), "pages", F.lit("frame"), "frame")).alias("members"))
+            .groupBy("site", "layout").agg(F.flatten(F.collect_list("members")).alias("template"))
+            .where(F.exists("template", lambda x: x["token"].bitwiseAND(F.lit(1)) == 0)))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -142,11 +213,14 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Character references are decoded, white space inside
     a block becomes one space, and blocks are joined by one space. A null or empty page has an empty
-    text. Pages whose URL is null or names no host share a template. Text that is the same on most pages of
-    a host is dropped only outside an article element, so copied articles stay whole.
+    text. Pages whose URL is null or names no host count as one host. Text of a template is dropped only
+    outside article elements, so copied articles stay whole.
     """
-    rows = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host"))
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+    rows = pages.select("page_id", "url", "html", F.xxhash64(host).alias("site"))
     # Each template is repeated, so that the pages of a very large host meet it in many tasks.
-    known = templates(rows.select("host", "page_id", "html")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(known, ["host", "salt"], "left")
-            .select("page_id", "url", "html", "template").mapInArrow(_extracted, "page_id long, url string, text string"))
+    known = (templates(rows.select("site", F.xxhash64("page_id").alias("page"), "html"))
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    parsed = rows.mapInArrow(_parsed, "page_id long, url string, site long, layout long, texts array<string>, tokens array<long>, ends array<int>, in_article array<boolean>")
+    return (parsed.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(known, ["site", "layout", "salt"], "left")
+            .select("page_id", "url", "texts", "tokens", "ends", "in_article", "template").mapInArrow(_extracted, "page_id long, url string, text string"))
