@@ -8,7 +8,8 @@ text of the page's own between its tokens is the frame of a layout, and its text
 template, however few of the host's pages have that layout. Any other class lies in a slot of a frame.
 It is an optional part of the template if at least half of the frame's pages have it, and
 else text that happens to be repeated, such as a copied article. What the template leaves are
-the page's slots.
+the page's slots. If one article or main element holds at least half of their text, only slots in
+such elements are returned, and else all, as the element may be a teaser beside the main text.
 
 Vectors are compared by a hash combined over pages, so that a host with very many pages is
 summed up before the shuffle and never gathered. Pages with the same containers look up their
@@ -125,6 +126,15 @@ def _ends(found: list[Block]) -> list[int]:
     return ends
 
 
+def _articles(found: list[Block]) -> list[int]:
+    """The number of the outermost article or main element around each block, or 0."""
+    out, n = [], 0
+    for block in found:
+        n += block.in_article and not block.text and not re.search("/(?:article|main)", block.path.rpartition("/")[0])
+        out.append(n if block.in_article else 0)
+    return out
+
+
 def _layout(tokens: list[int]) -> int:
     """A hash of which containers a page has."""
     return xxhash.xxh64_intdigest(repr(sorted({t for t in tokens if t & 1}))) - (1 << 63)
@@ -153,8 +163,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch["page_id"], batch["url"], batch["site"], pa.array(map(_layout, tokens), pa.int64()),
             pa.array([[b.text for b in found] for found in pages], pa.list_(pa.string())), pa.array(tokens, pa.list_(pa.int64())),
-            pa.array(map(_ends, pages), pa.list_(pa.int32())), pa.array([[b.in_article for b in found] for found in pages], pa.list_(pa.bool_()))],
-            ["page_id", "url", "site", "layout", "texts", "tokens", "ends", "in_article"])
+            pa.array(map(_ends, pages), pa.list_(pa.int32())), pa.array(map(_articles, pages), pa.list_(pa.int32()))],
+            ["page_id", "url", "site", "layout", "texts", "tokens", "ends", "articles"])
 
 
 def slots(texts: list[str], tokens: list[int], ends: list[int], template: list[dict]) -> list[int]:
@@ -181,10 +191,13 @@ def slots(texts: list[str], tokens: list[int], ends: list[int], template: list[d
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 500):
         out = []
-        for texts, tokens, ends, in_article, template in zip(*(batch[x].to_pylist() for x in ("texts", "tokens", "ends", "in_article", "template")), strict=True):
+        for texts, tokens, ends, articles, template in zip(*(batch[x].to_pylist() for x in ("texts", "tokens", "ends", "articles", "template")), strict=True):
             left = slots(texts, tokens, ends, template or [])
-            inside = [i for i in left if in_article[i]]
-            out.append(" ".join(texts[i] for i in inside or left))
+            sizes: Counter[int] = Counter()
+            for i in left:
+                sizes[articles[i]] += len(texts[i])
+            whole = 2 * max((n for article, n in sizes.items() if article), default=0) >= sizes.total()
+            out.append(" ".join(texts[i] for i in left if articles[i] or not whole))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(out, pa.string())], ["page_id", "url", "text"])
 
 
@@ -221,6 +234,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     # Each template is repeated, so that the pages of a very large host meet it in many tasks.
     known = (templates(rows.select("site", F.xxhash64("page_id").alias("page"), "html"))
              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    parsed = rows.mapInArrow(_parsed, "page_id long, url string, site long, layout long, texts array<string>, tokens array<long>, ends array<int>, in_article array<boolean>")
+    parsed = rows.mapInArrow(_parsed, "page_id long, url string, site long, layout long, texts array<string>, tokens array<long>, ends array<int>, articles array<int>")
     return (parsed.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(known, ["site", "layout", "salt"], "left")
-            .select("page_id", "url", "texts", "tokens", "ends", "in_article", "template").mapInArrow(_extracted, "page_id long, url string, text string"))
+            .select("page_id", "url", "texts", "tokens", "ends", "articles", "template").mapInArrow(_extracted, "page_id long, url string, text string"))
