@@ -196,17 +196,28 @@ def test_benchmark_items_inside_long_documents(spark, documents, rows, nothing):
     items = [(f"i{n}", " ".join(long[at:at + n])) for n, at in ((6, 100), (20, 5000), (33, 9999), (120, 20_000))]
     items += [("short", "one two"), ("none", None), ("other", "words that no document has at all"), ("i6", items[0][1])]
     got = Counter((r.doc_id, r.item_id) for r in find_items(documents, spark.createDataFrame(items, "item_id string, text string")).collect())
-    shingles = lambda text: {tuple(words(text)[i:i + 5]) for i in range(len(words(text)) - 4)}
-    known = [(i, shingles(t)) for i, t in items]
+    split = [(doc_id, words(text)) for doc_id, text, *_ in rows]
+    runs = lambda own, n: {tuple(own[i:i + n]) for i in range(len(own) - n + 1)}
     want = Counter()
-    for doc_id, text, *_ in rows:
-        own = shingles(text)
-        want.update((doc_id, i) for i, s in known if s and len(s & own) >= 0.8 * len(s))
+    for n in range(1, 6):
+        known = [(i, runs(words(t), n)) for i, t in items if min(5, len(words(t))) == n]
+        for doc_id, text in split if known else []:
+            own = runs(text, n)
+            want.update((doc_id, i) for i, s in known if len(s & own) >= 0.8 * len(s))
     assert got == want and len(want) >= 4
     assert find_items(nothing, spark.createDataFrame(items, "item_id string, text string")).collect() == []
     assert find_items(documents, spark.createDataFrame([], "item_id string, text string")).collect() == []
 
 
+def test_very_short_benchmark_items(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(200))) for i in range(300)]
+    items = [(f"{i} {n}", " ".join(text.split()[at:at + n])) for i, text in rows for n, at in ((1, 7), (4, 0), (5, 0), (5, 90), (6, 195 - 1))]
+    items.append(("same", " ".join(["again"] * 100)))
+    rows.append((300, "once and " + "again " * 120 + " ".join(f"z{k}" for k in range(400))))
+    got = Counter((r.doc_id, r.item_id) for r in find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")).collect())
+    assert got == Counter((int(i.split()[0]) if i != "same" else 300, i) for i, _ in items)
+
+
 def test_kept_words_have_the_digest_of_their_text(spark, documents):
     row = drop_repeated_passages(documents, cells=1 << 20).withColumn("digest", F.sha2("text", 256)).first()
     assert row.digest == hashlib.sha256(row.text.encode()).hexdigest()
