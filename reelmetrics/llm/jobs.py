@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import find_items
+from .filter_audit import audit_text_filters
 from .language import scored
 from .lines import drop_shared_lines
 from .mixing import mix, source_sizes, weighted_targets
@@ -81,3 +82,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document as seen by its text and its metadata, and whether to keep it."""
     return quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order in which they can run."""
+    return audit_text_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
