@@ -2,14 +2,14 @@
 
 One view is the text: which words it has, and how they are written. The other is the page's
 metadata: source, language and size. Both start from labelled documents. In every round each
-view labels the unlabelled documents it is surest about, and the other view learns from them.
-At last a logistic regression on labelled documents that neither view has seen calibrates the
+view labels all documents that it is sure about. Spark counts their features, and the other view
+learns from the counts which of its features tell good documents from bad ones. At last a logistic regression on labelled documents that neither view has seen calibrates the
 two scores and joins them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from .words import LETTERS, mixed, text_bytes, word_hashes
 FEATURES = 1 << 18
 STYLES = 5 * 16
 MAX_LABELLED = 20_000
-MAX_UNLABELLED = 5_000
+FIT_ROWS = 4_000
 ROUNDS = 3
 SURE = 0.97
 
@@ -65,29 +65,43 @@ def margins(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> np
     return np.diff(sums[bounds]) + weights[-1]
 
 
-def _leanings(features: np.ndarray, n: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _counted(features: np.ndarray, n: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How many bad (first row) and good rows have each feature, with the numbers of rows at the end."""
+    return np.stack([np.append(np.bincount(features, np.repeat(told, n), FEATURES), told.sum()) for told in (1.0 - labels, labels)])
+
+
+def _leanings(counts: np.ndarray) -> np.ndarray:
     """How much more often each feature occurs in good than in bad rows, as a log ratio less two standard errors, or 0."""
-    all_rows = np.bincount(features, minlength=FEATURES)
-    good = np.bincount(features, np.repeat(labels, n), FEATURES)
-    bad, share = all_rows - good, max(labels.mean(), 1e-9)
+    share = max(counts[1, -1] / counts[:, -1].sum(), 1e-9)
+    bad, good = counts[:, :-1]
     ratio = np.log((good + share) / share) - np.log((bad + 1 - share + 1e-9) / (1 - share + 1e-9))
     return np.sign(ratio) * np.maximum(np.abs(ratio) - 2 * np.sqrt(1 / (good + 1) + 1 / (bad + 1)), 0)
 
 
-def fitted(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 60, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+def fitted(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, taught: np.ndarray | None = None,
+           steps: int = 60, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression on features that are present or absent.
 
     Features are scaled by how clearly they lean to one label, so that a few telling words outweigh many
-    that are rare by chance. Both labels weigh the same in total. Each step of Adam uses all rows.
+    that are rare by chance. ``taught`` are counts of documents that the other view has labelled; together they weigh
+    as much as the labelled rows at most. Both labels weigh the same in total. Each step of Adam uses all rows.
     """
     n = np.diff(bounds)
-    scale = np.append(_leanings(features, n, labels), 1.0)
+    counts = _counted(features, n, labels)
+    if taught is not None:
+        counts = counts + taught * min(1.0, len(labels) / max(taught[:, -1].sum(), 1.0))
+    scale = np.append(_leanings(counts), 1.0)
     weights, mean, square = np.zeros((3, FEATURES + 1))
     share = min(max(labels.mean(), 1e-9), 1 - 1e-9)
     weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     for step in range(1, steps + 1):
-        error = weigh * (1 / (1 + np.exp(-np.clip(margins(weights * scale, features, bounds), -30, 30))) - labels)
-        slope = np.append(np.bincount(features, np.repeat(error, n), FEATURES), error.sum()) * scale + decay * weights
+        slope, scaled = decay * weights, weights * scale
+        for first in range(0, len(labels), FIT_ROWS):
+            some = slice(first, first + FIT_ROWS)
+            ends = bounds[first:first + FIT_ROWS + 1]
+            part = features[ends[0]:ends[-1]]
+            error = weigh[some] * (1 / (1 + np.exp(-np.clip(margins(scaled, part, ends - ends[0]), -30, 30))) - labels[some])
+            slope += np.append(np.bincount(part, np.repeat(error, n[some]), FEATURES), error.sum()) * scale
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return weights * scale
@@ -109,24 +123,47 @@ def joined(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w / np.array([1.0, spread, spread])
 
 
-def co_trained(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of both views, and how to join their scores; unlabelled rows have the label -1."""
-    known = np.flatnonzero(labels >= 0)
-    held, learnt, free = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(labels < 0)
-    rows, told = [learnt, learnt], [labels[learnt], labels[learnt]]
+def co_trained(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
+               exchange: Callable[[list[np.ndarray]], list[np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Weights of both views, and how to join their scores.
+
+    ``exchange`` takes the weights of both views and returns for each the feature counts of the documents that
+    the other one is sure about.
+    """
+    rows = np.arange(len(labels))
+    held, learnt = rows[::5], rows[rows % 5 > 0]
+    taught: list[np.ndarray | None] = [None, None]
     for turn in range(ROUNDS):
-        weights = [fitted(*_rows(*view, r), t) for view, r, t in zip(views, rows, told, strict=True)]
-        if turn == ROUNDS - 1 or not len(free):
-            break
-        for own, other in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-np.clip(margins(weights[own], *_rows(*views[own], free)), -30, 30)))
-            sure = np.maximum(p, 1 - p) >= SURE
-            rows[other] = np.concatenate((learnt, free[sure]))
-            told[other] = np.concatenate((labels[learnt], (p[sure] > 0.5).astype(float)))
+        weights = [fitted(*_rows(*view, learnt), labels[learnt], counts) for view, counts in zip(views, taught, strict=True)]
+        if turn < ROUNDS - 1:
+            taught = exchange(weights)
     scores = np.stack([margins(w, *_rows(*view, held)) for w, view in zip(weights, views, strict=True)], 1)
     return weights, joined(scores, labels[held])
 
 
+def sure_counts(pages: DataFrame, weights: list[np.ndarray]) -> list[np.ndarray]:
+    """For each view, how many bad and good documents have each feature, as labelled by the other view where it is sure."""
+    shared = pages.sparkSession.sparkContext.broadcast(weights)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, 2, FEATURES + 1))
+        for batch in slices(batches):
+            views = text_features(batch["text"]), (batch["page"].flatten().to_numpy(), np.arange(batch.num_rows + 1) * 4)
+            for own, other in ((0, 1), (1, 0)):
+                p = 1 / (1 + np.exp(-np.clip(margins(shared.value[own], *views[own]), -30, 30)))
+                sure = np.flatnonzero(np.maximum(p, 1 - p) >= SURE)
+                features, ends = _rows(*views[other], sure)
+                totals[other] += _counted(features, np.diff(ends), (p[sure] > 0.5).astype(float))
+        place = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(totals.ravel()[place])], ["place", "n"])
+
+    found = pages.mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
+    totals = np.zeros(4 * (FEATURES + 1))
+    totals[found["place"].to_numpy()] = found["n"].to_numpy()
+    return list(totals.reshape(2, 2, FEATURES + 1))
+
+
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["good"], lists(*text_features(batch["text"])), batch["page"]], ["doc_id", "good", "words", "page"])
@@ -136,8 +173,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents, and say which to keep.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0 or 1) for some documents; good documents have
-    quality and are not toxic. At most ``MAX_LABELLED`` labelled and ``MAX_UNLABELLED`` other documents,
-    chosen by a hash of their id, are learnt from. Returns ``doc_id``, ``text_score`` and ``page_score`` (log
+    quality and are not toxic. The views are fitted to at most ``MAX_LABELLED`` labelled documents, chosen by a hash of
+    their id, and teach each other over all documents. Returns ``doc_id``, ``text_score`` and ``page_score`` (log
     odds of each view), ``score`` (the joined probability of being good) and ``keep``. Labels with a null
     are ignored; without labels of both kinds every document has the score 0.5 and is kept.
     """
@@ -146,8 +183,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     order = F.xxhash64("doc_id")
     told = labels.where(good.isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", good.cast("int").alias("good"))
-    free = documents.select("doc_id").join(told, "doc_id", "left_anti").withColumn("good", F.lit(-1))
-    sample = told.orderBy(order, "doc_id").limit(MAX_LABELLED).unionByName(free.orderBy(order, "doc_id").limit(MAX_UNLABELLED))
+    sample = told.orderBy(order, "doc_id").limit(MAX_LABELLED)
     rows = (pages.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "page", "good")
             .mapInArrow(_featured, "doc_id long, good int, words binary, page array<int>").toArrow())
     rows = rows.sort_by("doc_id").combine_chunks()
@@ -156,7 +192,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     if {0.0, 1.0} <= set(kinds):
         words = flat(rows["words"].combine_chunks(), np.int32)
         page = rows["page"].combine_chunks().flatten().to_numpy(), np.arange(len(rows) + 1) * 4
-        fit = co_trained([words, page], kinds)
+        fit = co_trained([words, page], kinds, lambda weights: sure_counts(pages, weights))
     shared = spark.sparkContext.broadcast(fit)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

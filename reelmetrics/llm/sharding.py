@@ -4,8 +4,9 @@ A k-d tree splits the corpus: each part is cut at the weighted median of the met
 dimension in which it is widest, until every leaf holds the bytes of one shard. Medians
 come from histograms: each pass counts the bytes of a part in equal slices of its range
 and looks closer at the slice that holds the median. A value shared by too many bytes is
-cut further by the text's checksum, so that equal texts stay together as far as the size
-of a shard allows, and then by the document id.
+cut further by the text's checksum. Equal texts take the metadata of the first of them and are
+cut as one, so that they share a shard; only if they exceed its size are they cut by
+document id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import spread_join
 from .offsets import with_offset
 from .storage import kept
 
@@ -31,6 +33,7 @@ class Part:
     dimension: int = 0
     want: float = 0.0
     near: float = 0.0
+    whole: float = 0.0
     fixed: list[int] = field(default_factory=list)
     low: int = 0
     high: int = 0
@@ -44,12 +47,13 @@ def _narrow(part: Part, slices: list, ranges: list[tuple[int, int]]) -> None:
         if seen + row["bytes"] <= part.want:
             seen, last = seen + row["bytes"], row["high"]
             continue
-        if row["bytes"] <= part.near or (row["low"] == row["high"] and depth == 2):
+        single = row["low"] == row["high"]
+        if row["bytes"] <= part.near or (single and (depth == 2 or (depth == 1 and row["bytes"] <= part.whole))):
             closer = seen + row["bytes"] - part.want < part.want - seen
             last = row["high"] if closer else last
             break
         part.want -= seen
-        if row["low"] == row["high"]:
+        if single:
             part.fixed.append(row["low"])
             part.low, part.high = ranges[depth]
         else:
@@ -66,6 +70,14 @@ def _literals(spark: SparkSession, rows: list[tuple[int, ...]], schema: str) ->
     return table.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns))
 
 
+def _alike(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Give equal texts the metadata of the one with the smallest id."""
+    key = ["size", "text_crc32", "digest"]
+    firsts = (rows.groupBy(*key).agg(F.min(F.struct("doc_id", *names)).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    joined = spread_join(rows, firsts, key, "doc_id", "left")
+    return joined.select("doc_id", "shard", "size", "text_crc32", *(F.coalesce(f"first.{n}", n).alias(n) for n in names))
+
+
 def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int | None = None,
               dimensions: dict[str, Column] | None = None) -> DataFrame:
     """Give each document a shard and a slot within it, with nearly equal bytes in every shard.
@@ -74,14 +86,14 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
     expressions over ``documents``; by default source, language and size. Returns ``doc_id``,
     ``size`` (UTF-8 bytes of the text plus 1; null counts as empty), ``text_crc32``, ``shard`` and
     ``slot``, gapless from 0. Null metadata counts as 0. An empty table gives an empty result; a
-    single document is never cut, so a shard can exceed its share by one document's size.
+    single document is never cut, nor are equal texts that fit into a shard, so a shard can miss its share by their size.
     """
     text = F.coalesce("text", F.lit(""))
     dimensions = dimensions or {"source": F.crc32("source"), "lang": F.crc32("lang"), "size": F.octet_length("text")}
     names = [f"d{i}" for i in range(len(dimensions))]
-    rows = kept(documents.select(
+    rows = kept(_alike(documents.select(
         "doc_id", F.lit(0).alias("shard"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        *(F.coalesce(x.cast("long"), F.lit(0)).alias(n) for n, x in zip(names, dimensions.values(), strict=True))))
+        F.xxhash64(text).alias("digest"), *(F.coalesce(x.cast("long"), F.lit(0)).alias(n) for n, x in zip(names, dimensions.values(), strict=True))), names))
     spans = [*names, "text_crc32", "doc_id"]
     whole = rows.agg(F.sum("size").alias("bytes"), *(f(n).alias(f"{k}_{n}") for n in spans for k, f in (("low", F.min), ("high", F.max)))).first()
     total = whole["bytes"] or 0
@@ -101,6 +113,7 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
                 part.low, part.high = (row[f"{k}_{names[part.dimension]}"] for k in ("low", "high"))
                 part.want = row["bytes"] * (part.leaves // 2) / part.leaves
                 part.near = row["bytes"] / part.leaves / 1000
+                part.whole = total / shards
         while searched := [p for p in parts if p.cut is None]:
             table = _literals(
                 spark, [(p.first, p.dimension, len(p.fixed), *(p.fixed + [0, 0])[:2], p.low, p.high) for p in searched],
@@ -118,7 +131,8 @@ def kd_shards(documents: DataFrame, shards: int | None = None, target_bytes: int
         cuts = _literals(spark, [(p.first, p.dimension, p.leaves // 2, *p.cut) for p in parts],
                          "shard int, dimension int, left int, c0 long, c1 long, c2 long")
         beyond = F.struct(F.get(F.array(*names), "dimension").alias("c0"), F.col("text_crc32").alias("c1"), F.col("doc_id").alias("c2")) > F.struct("c0", "c1", "c2")
-        placed = (placed.join(F.broadcast(cuts), "shard", "left")
+        # Written after each level, so that plans stay small however many levels there are.
+        placed = kept(placed.join(F.broadcast(cuts), "shard", "left")
                   .withColumn("shard", F.col("shard") + F.when(beyond & F.col("left").isNotNull(), F.col("left")).otherwise(0)).drop(*cuts.columns[1:]))
         parts = [x for p in parts for x in (Part(p.first, p.leaves // 2), Part(p.first + p.leaves // 2, p.leaves - p.leaves // 2))]
     return with_offset(placed, "shard", F.lit(1), "doc_id").select("doc_id", "size", "text_crc32", "shard", F.col("offset").alias("slot"))

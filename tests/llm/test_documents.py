@@ -143,8 +143,23 @@ def test_shared_lines(documents, rows, nothing):
     assert drop_shared_lines(nothing).collect() == []
 
 
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(8)
+    texts = [f"text {i} " + "x" * rng.randrange(300) for i in range(900)]
+    rows = [(i, rng.choice(texts) if i % 3 else f"single {i} " + "y" * rng.randrange(300), rng.choice(["en", "de", None]), f"s{rng.randrange(9)}") for i in range(6000)]
+    rows += [(6000 + i, "a text with more copies than a shard holds", "en", f"s{i % 9}") for i in range(12_000)]
+    got = kd_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=8).collect()
+    shards, held = {}, Counter()
+    text = {i: t for i, t, *_ in rows}
+    for r in got:
+        shards.setdefault(text[r.doc_id], set()).add(r.shard)
+        held[r.shard] += r.size
+    assert [t for t, found in shards.items() if len(found) > 1] == ["a text with more copies than a shard holds"]
+    assert max(held.values()) < 1.02 * min(held.values())
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, nothing):
-    rows = [(i, "x" * (i % 90) if i % 3 else "the same text", "en", f"s{i % 4}") for i in range(2000)] + [(5000, None, None, None)]
+    rows = [(i, f"{i:04}" + "x" * (i % 86), "en", f"s{i % 4}") for i in range(2000)] + [(5000, None, None, None)]
     got = kd_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=6).collect()
     held, size = {}, Counter()
     for r in got:
