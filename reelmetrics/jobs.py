@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.functions.columns import genre_lookup
 from reelmetrics.plans import (
-    analytics, approx, batch, dimensions, ingest, models, quality, refresh, release, reports, similarity, splits,
+    analytics, approx, batch, dimensions, ingest, models, past_attributes, quality, recommendations, refresh, release, reports,
+    similarity, splits,
 )
 from reelmetrics.sources import deliveries
 from reelmetrics.streaming import deliveries as streams
@@ -135,6 +136,11 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_reports(w.ratings, w.films, w.viewers, w.genres, w.rating_lines, w.film_lines, w.viewer_lines)
 
 
+def reports_by_attributes_at_rating_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return past_attributes.reports_by_attributes_at_rating_time(w.ratings, w.films, w.genres, w.viewers, w.rating_lines, w.viewer_lines)
+
+
 def top_genres_by_user_text(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return batch.top_genres_by_user_text(w.ratings, w.films, w.genres)
@@ -368,6 +374,11 @@ def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.recommend_films(w.ratings, w.films, neighbours)
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return recommendations.evaluate_recommendations(w.ratings, w.films)
+
+
 def approx_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.approx_similar_films(_wh(spark, data_dir).ratings)
 

@@ -102,7 +102,8 @@ def _specs(legacy: bool) -> tuple[ReportSpec, ...]:
     return LEGACY_REPORTS if legacy else REPORTS
 
 
-def _ranked_rows(spec: ReportSpec, result: DataFrame) -> DataFrame:
+def ranked_rows(spec: ReportSpec, result: DataFrame) -> DataFrame:
+    """A report's entries as (report, group_key, rank, label)."""
     key = F.col(spec.group).cast("string") if spec.group else F.lit(None).cast("string")
     return result.select(F.lit(spec.name).alias("report"), key.alias("group_key"),
                          F.col("rank").cast("int").alias("rank"), F.col(spec.label).alias("label"))
@@ -113,7 +114,7 @@ def all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, viewers
     """Every ranked entry of the thirteen reports as (report, group_key, rank, label)."""
     inputs = ReportInputs(ratings, films, genres, viewers)
     inputs.checkpoint_segment_stats(DEMOGRAPHICS)
-    parts = [_ranked_rows(spec, spec.build(inputs)) for spec in _specs(legacy)]
+    parts = [ranked_rows(spec, spec.build(inputs)) for spec in _specs(legacy)]
     return reduce(DataFrame.unionByName, parts)
 
 

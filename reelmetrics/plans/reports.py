@@ -101,6 +101,12 @@ class ReportInputs:
 
         return self._get(key, build)
 
+    @classmethod
+    def from_segment_stats(cls, ratings: DataFrame, films: DataFrame, genres: DataFrame, segments: Sequence[str],
+                           stats: DataFrame) -> ReportInputs:
+        """Inputs whose (segments, film) totals are given instead of joined from the viewers table."""
+        return cls(ratings, films, genres, _cache={"segment_stats:" + ",".join(segments): stats})
+
     def checkpoint_segment_stats(self, segments: Sequence[str]) -> None:
         """Materialise the (segments, film) totals once in the checkpoint folder.
 
