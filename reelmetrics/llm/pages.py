@@ -50,6 +50,10 @@ ASIDE_WORDS = set(
     "related recommended newsletter subscribe subscription signup login popup modal widget pagination skip search contentinfo complementary".split())
 
 
+# Of these, the ones that hold texts of their own, which can be longer than the article.
+OTHER_TEXTS = set("comment comments respond replies disqus related recommended".split())
+
+
 class Block(NamedTuple):
     text: str
     path: str
@@ -58,50 +62,80 @@ class Block(NamedTuple):
 
 
 def _is_aside(tag: str, names: list[str]) -> bool:
-    """Whether a container's names say that it is no part of an article.
+    """Whether a container is no part of an article, whatever it holds.
 
     Names of a whole page or article often list what it has or is about ("has-sidebar",
     "tag-social"), so there only a full name counts, and on the page's root none does.
     """
     if tag in ("html", "body"):
         return False
-    if tag in ARTICLE:
-        return not ASIDE_WORDS.isdisjoint(names)
-    return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names if not name.startswith(("has-", "with-", "no-")))
+    if not ASIDE_WORDS.isdisjoint(names) or tag in ASIDE_TAGS - {"form"}:
+        return True
+    return tag not in ARTICLE and any(not OTHER_TEXTS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names)
+
+
+def _may_be_aside(tag: str, names: list[str]) -> bool:
+    """Whether a container's names hint at an aside; a wrapper named after its layout ("page-with-ads") has such names too."""
+    if tag in ARTICLE or tag in ("html", "body"):
+        return False
+    return tag == "form" or any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names if not name.startswith(("has-", "with-", "no-")))
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The text blocks of a page in order, and a block without text for each container's begin."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+def blocks(html: str) -> list[Block]:
+    """The text blocks of a page in order, and a block without text for each container's begin.
+
+    A container that may be an aside is none if it holds at least half of the page's text outside links, other asides left out.
+    """
+    # For each open container: tag, path, in an article, aside, and the numbers of those around it that may be asides.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    found: list[tuple[Block, tuple[int, ...]]] = []
     held: list[str] = []
-    at = 0
+    prose: Counter[int] = Counter()
+    at = unlinked = doubtful = 0
+    linked = False
 
-    def text() -> Iterator[Block]:
+    def add(text: str) -> None:
+        nonlocal unlinked
+        held.append(text)
+        unlinked += 0 if linked else len(text.strip())
+
+    def finish() -> None:
+        nonlocal unlinked
         told = " ".join(unescape("".join(held)).split())
         held.clear()
         if told:
-            yield Block(told, *stack[-1][1:])
-
-    for found in TAG.finditer(html):
-        held.append(html[at:found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+            found.append((Block(told, *stack[-1][1:4]), stack[-1][4]))
+            if not stack[-1][3]:
+                prose.update(dict.fromkeys((0, *stack[-1][4]), unlinked))
+        unlinked = 0
+
+    for match in TAG.finditer(html):
+        add(html[at:match.start()])
+        at = match.end()
+        tag = (match["tag"] or "").lower()
+        if tag == "a":
+            linked = not match["end"]
         if tag in BLOCKS:
-            yield from text()
+            finish()
         if tag not in CONTAINERS:
             continue
-        if found["end"]:
+        if match["end"]:
             place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             del stack[place or len(stack):]
             continue
-        names = " ".join("".join(x) for x in NAMES.findall(found["more"])).lower().split()
+        names = " ".join("".join(x) for x in NAMES.findall(match["more"])).lower().split()
         words = set(re.split(r"[^a-z]+", " ".join(names))) - {""}
-        _, path, article, aside = stack[-1]
-        aside |= _is_aside(tag, names) or tag in ASIDE_TAGS and not (tag == "header" and article)
-        stack.append((tag, f"{path}/{'.'.join([tag, *sorted(words)])}", article or tag in ARTICLE and not aside, aside))
-        yield Block("", *stack[-1][1:])
-    held.append(html[at:] if "<" not in html[at:] else re.sub(r"<[a-z/!][^<]*\Z", "", html[at:], flags=re.I))
-    yield from text()
+        _, path, article, aside, doubts = stack[-1]
+        aside |= _is_aside(tag, names) and not (tag == "header" and article and ASIDE_WORDS.isdisjoint(names))
+        if not aside and _may_be_aside(tag, names):
+            doubtful += 1
+            doubts = (*doubts, doubtful)
+        stack.append((tag, f"{path}/{'.'.join([tag, *sorted(words)])}", article or tag in ARTICLE and not aside, aside, doubts))
+        found.append((Block("", *stack[-1][1:4]), doubts))
+    add(html[at:] if "<" not in html[at:] else re.sub(r"<[a-z/!][^<]*\Z", "", html[at:], flags=re.I))
+    finish()
+    asides = {n for n in range(1, doubtful + 1) if 2 * prose[n] < prose[0] or not prose[n]}
+    return [block._replace(aside=block.aside or not asides.isdisjoint(doubts)) for block, doubts in found]
 
 
 def _tokens_of(found: list[Block]) -> list[int]:
