@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.functions.columns import genre_lookup
 from reelmetrics.plans import (
-    analytics, approx, batch, dimensions, ingest, models, past_attributes, quality, recommendations, refresh, release, reports,
-    similarity, splits,
+    analytics, approx, batch, bursts, dimensions, ingest, models, past_attributes, quality, recommendations, refresh, release,
+    reports, sampling, similarity, splits,
 )
 from reelmetrics.sources import deliveries
 from reelmetrics.streaming import deliveries as streams
@@ -383,6 +383,15 @@ def approx_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.approx_similar_films(_wh(spark, data_dir).ratings)
 
 
+def popularity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bursts.popularity_bursts(_wh(spark, data_dir).ratings)
+
+
+def weighted_rating_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return sampling.weighted_rating_sample(w.ratings, w.viewers)
+
+
 # Approximate statistics ----------------------------------------------------
 
 def approx_distinct_raters_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
