@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmetrics.functions.columns import genre_lookup
 from reelmetrics.plans import (
     analytics, approx, batch, bursts, dimensions, ingest, models, past_attributes, quality, recommendations, refresh, release,
-    reports, sampling, similarity, splits,
+    reports, sampling, similarity, splits, text_files,
 )
 from reelmetrics.sources import deliveries
 from reelmetrics.streaming import deliveries as streams
@@ -121,6 +121,11 @@ def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.report_documents(w.ratings, w.films, w.genres, w.viewers)
 
 
+def reports_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _wh(spark, data_dir)
+    return text_files.reports_from_lines(w.rating_lines, w.film_lines, w.viewer_lines, w.genres)
+
+
 def legacy_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wh(spark, data_dir)
     return batch.report_documents(w.ratings, w.films, w.genres, w.viewers, legacy=True)

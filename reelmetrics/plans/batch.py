@@ -153,7 +153,9 @@ def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, v
     Each collection is replaced as a whole (``mode='overwrite'``), so a rerun,
     or a restart after a stop, leaves every collection holding its report
     exactly once. ``fmt`` and ``options`` pass through to the DataFrame
-    writer, so a document-store connector can be used in place of files.
+    writer, so a document-store connector can be used in place of files. A
+    ``{collection}`` in an option's value stands for the name of the report's
+    collection, for connectors that take it from an option.
     Shared aggregates are persisted for the duration of the writes. With
     ``legacy`` the films without a legacy year label go to ``<out_dir>/filmsWithoutYear``.
     """
@@ -166,11 +168,12 @@ def write_all_reports(ratings: DataFrame, films: DataFrame, genres: DataFrame, v
         for spec in _specs(legacy):
             result = spec.build(inputs)
             path = f"{out_dir.rstrip('/')}/{spec.collection}"
+            own = {name: value.replace("{collection}", spec.collection) for name, value in (options or {}).items()}
             if spec.group is None:
-                written.append(write_top_films(result, path, fmt, mode, options, spec.key_field, spec.values_field))
+                written.append(write_top_films(result, path, fmt, mode, own, spec.key_field, spec.values_field))
             else:
                 written.append(write_ranked_lists(result, spec.group, spec.label, path, spec.key_field,
-                                                  spec.values_field, fmt, mode, options))
+                                                  spec.values_field, fmt, mode, own))
         if legacy:
             written.append(write_table(reports.films_without_legacy_year(films), f"{out_dir.rstrip('/')}/filmsWithoutYear", fmt, mode))
     finally:

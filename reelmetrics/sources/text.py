@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmetrics.operators.positions import line_positions
+from reelmetrics.operators.positions import bucketed_positions, line_positions
 from reelmetrics.schemas import GENRE_FLAG_COUNT
 
 _COMMON = {"header": "false", "quote": "", "escape": "", "mode": "FAILFAST",
@@ -52,6 +52,21 @@ def _empty_strings(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The lines of text files as delivered lines: ``file_name``, ``line_no``, ``line`` and ``received_at``.
+
+    Nothing is parsed, so a malformed line does no harm here. ``received_at`` is when the file
+    was last changed. Large files are read in pieces, whose lines are numbered apart.
+    """
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), text.alias("line"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row"))
+    numbered = bucketed_positions(lines, ["file_name"], ["_row"], F.col("_start"), "line_no")
+    return numbered.select("file_name", "line_no", "line", "received_at")
+
+
 def read_ratings_text(spark: SparkSession, path: str, encoding: str = "UTF-8",
                       with_seq: bool = False) -> DataFrame:
     """Ratings from tab-separated text.
