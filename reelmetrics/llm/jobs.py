@@ -40,14 +40,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words taken from every document by a mixture that weighs the sources 3, 1, 2 in turn and holds 1.5 times all words."""
+    """Words taken from every document by a mixture that weighs the sources 3, 1, 2 in turn and holds 1.5 times all words.
+
+    ``uses`` tells the shard and the place there of each use of the document.
+    """
     documents = table(spark, data_dir, "documents").select("doc_id", "source", "text")
     sizes = source_sizes(documents)
     weights = [(3, 1, 2)[i % 3] for i in range(len(sizes))]
     words = [size for _, size in sizes]
     mixture = mix(documents, sizes, weighted_targets(words, weights, 1.5 * sum(words), 2))
     return mixture.select("doc_id", "size", "source_size", "target", F.aggregate(
-        "slices", F.lit(0).cast("long"), lambda total, x: total + x["n_words"]).alias("taken"))
+        "uses", F.lit(0).cast("long"), lambda total, x: total + x["n_words"]).alias("taken"), "uses")
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

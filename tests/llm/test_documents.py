@@ -177,20 +177,17 @@ def test_targets_reshare_what_exceeds_a_source():
     assert weighted_targets([], [], 0, 2) == []
 
 
-def test_mixture_takes_its_targets_and_disjoint_slices(documents, rows, nothing):
+def test_mixture_takes_its_targets(documents, rows, nothing):
     sizes = source_sizes(documents)
     assert [s for s, _ in sizes] == ["a", "b", None]
     total = sum(n for _, n in sizes)
     targets = weighted_targets([n for _, n in sizes], [3, 1, 2], 1.5 * total, 2)
     mixture = mix(documents, sizes, targets, shards=5)
-    taken, source, spans = Counter(), {r[0]: r[3] for r in rows}, {}
-    for r in mixture.select("doc_id", "size", "slices").collect():
-        assert sum(x["n_words"] for x in r["slices"]) <= 2 * r["size"]
-        taken[source[r.doc_id]] += sum(x["n_words"] for x in r["slices"])
-        for x in r["slices"]:
-            span = set(range(x["first_word"], x["first_word"] + x["n_words"]))
-            assert not span & spans.setdefault((r.doc_id, x["pass"]), set())
-            spans[r.doc_id, x["pass"]] |= span
+    taken, source = Counter(), {r[0]: r[3] for r in rows}
+    for r in mixture.select("doc_id", "size", "uses").collect():
+        assert [x["pass"] for x in r["uses"]] in ([], [0], [0, 1])
+        assert all(0 < x["n_words"] <= r["size"] and 0 <= x["shard"] < 5 for x in r["uses"])
+        taken[source[r.doc_id]] += sum(x["n_words"] for x in r["uses"])
     assert all(abs(taken[s] - t) <= 1 for (s, _), t in zip(sizes, targets, strict=True))
     told = mixed_documents(mixture)
     assert told.columns == documents.columns
@@ -198,6 +195,28 @@ def test_mixture_takes_its_targets_and_disjoint_slices(documents, rows, nothing)
     assert mix(nothing, source_sizes(nothing), []).collect() == []
 
 
+def test_shards_draw_the_blocks_that_the_tree_deals_them(spark):
+    import numpy as np
+
+    lengths = {"a": 7, "b": 3, None: 5}
+    rows = [(i, " ".join(["word"] * lengths[s]), s) for i, s in enumerate(["a", "b", None] * 1000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    sizes = source_sizes(documents)
+    targets = [1.5 * n for _, n in sizes]
+    mixture = mix(documents, sizes, targets, shards=6, seed=2, blocks=500)
+    block = -(-int(sum(targets)) // 500)
+    quotas = split_quotas(np.array([-(-int(t) // block) for t in targets]), 6, np.random.default_rng(2))
+    uses = [(r.source, x) for r in mixture.select("document.source", "uses").collect() for x in r.uses]
+    for i, (source, _) in enumerate(sizes):
+        drawn = {(x["shard"], x["block"]) for s, x in uses if s == source}
+        assert [sum(shard == k for shard, _ in drawn) for k in range(6)] == quotas[:, i].tolist()
+        assert len({b for _, b in drawn}) == len(drawn)
+        repeats = Counter(x["shard"] for s, x in uses if s == source and x["pass"] == 1)
+        assert len(repeats) == 6 and min(repeats.values()) > 30
+    order = {(r.doc_id, x["pass"]): (x["shard"], x["place"]) for r in mixture.select("doc_id", "uses").collect() for x in r.uses}
+    assert [r.doc_id for r in mixed_documents(mixture).collect()] == [i for i, _ in sorted(order, key=order.get)]
+
+
 def test_quotas_are_split_exactly():
     import numpy as np
 
