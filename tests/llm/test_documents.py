@@ -274,3 +274,19 @@ def test_shards_of_the_pipeline_keep_repeated_rows(spark):
     got = assign_shards(spark, docs, "").collect()
     assert Counter(tuple(r)[:6] for r in got) == Counter(rows)
     assert len({(r["shard"], r["slot"]) for r in got}) == len(rows)
+
+
+def test_mixture_of_the_pipeline_keeps_every_document(spark, nothing):
+    """Also with null and empty texts, a null source and columns named like the mixture's own."""
+    from corpus_pipeline import mix_sources
+
+    texts = ["one two  three", "", None, "four\nfive", "six " * 40]
+    rows = [(i, texts[i % 5], "en", ["a", "b", None][i % 3], 6, f"size {i}", "shard") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size string, use string")
+    mixed = mix_sources(spark, docs, "")
+    got = mixed.collect()
+    assert mixed.columns == docs.columns and set(rows) <= {tuple(r) for r in got}
+    assert max(Counter(r.doc_id for r in got).values()) == 2
+    total = sum(len(words(r[1])) for r in rows)
+    assert abs(sum(len(words(r.text)) for r in got) - 1.5 * total) <= 3
+    assert mix_sources(spark, nothing, "").collect() == []
