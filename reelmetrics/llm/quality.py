@@ -86,12 +86,17 @@ def fitted(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, taught:
     that are rare by chance. ``taught`` are counts of documents that the other view has labelled; together they weigh
     as much as the labelled rows at most. Both labels weigh the same in total. Each step of Adam uses all rows.
     """
-    n = np.diff(bounds)
-    counts = _counted(features, n, labels)
+    counts = _counted(features, np.diff(bounds), labels)
     if taught is not None:
         counts = counts + taught * min(1.0, len(labels) / max(taught[:, -1].sum(), 1.0))
-    scale = np.append(_leanings(counts), 1.0)
-    weights, mean, square = np.zeros((3, FEATURES + 1))
+    leanings = _leanings(counts)
+    # A feature that leans to neither label keeps the weight 0, so only the others are fitted.
+    telling = np.flatnonzero(leanings)
+    used = leanings[features] != 0
+    bounds = np.concatenate(([0], np.cumsum(used)))[bounds]
+    features, n = np.searchsorted(telling, features[used]), np.diff(bounds)
+    scale = np.append(leanings[telling], 1.0)
+    weights, mean, square = np.zeros((3, len(scale)))
     share = min(max(labels.mean(), 1e-9), 1 - 1e-9)
     weigh = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     for step in range(1, steps + 1):
@@ -101,10 +106,12 @@ def fitted(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, taught:
             ends = bounds[first:first + FIT_ROWS + 1]
             part = features[ends[0]:ends[-1]]
             error = weigh[some] * (1 / (1 + np.exp(-np.clip(margins(scaled, part, ends - ends[0]), -30, 30))) - labels[some])
-            slope += np.append(np.bincount(part, np.repeat(error, n[some]), FEATURES), error.sum()) * scale
+            slope += np.append(np.bincount(part, np.repeat(error, n[some]), len(telling)), error.sum()) * scale
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    return weights * scale
+    result = np.zeros(FEATURES + 1)
+    result[np.append(telling, FEATURES)] = weights * scale
+    return result
 
 
 def _rows(features: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
