@@ -15,6 +15,7 @@ from reelmetrics.plans import (
     analytics, approx, batch, bursts, dimensions, ingest, models, past_attributes, quality, recommendations, refresh, release,
     reports, sampling, similarity, splits, text_files,
 )
+from reelmetrics.plans import catalogue_duplicates as double_entries
 from reelmetrics.sources import deliveries
 from reelmetrics.streaming import deliveries as streams
 from reelmetrics.sources.tables import RatingsWarehouse
@@ -266,6 +267,10 @@ def title_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.title_namesakes(_wh(spark, data_dir).films)
 
 
+def catalogue_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return double_entries.catalogue_duplicates(_wh(spark, data_dir).films)
+
+
 def film_catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.film_catalog_issues(_wh(spark, data_dir).films)
 
