@@ -7,7 +7,9 @@ handles every micro-batch in ``foreachBatch``:
 2. lines already taken by an earlier batch are dropped by an anti-join with
    the job's *ledger* (every line taken so far, one folder per batch). Only
    the ledger rows whose ``file_bucket`` (a hash of the file name) occurs in
-   the batch are read, so a batch never rescans the whole history;
+   the batch are read, so a batch never rescans the whole history. Every
+   ``MERGED`` ledger folders are merged into one, and every ``MERGED`` of those
+   again, so a batch opens few folders however many came before it;
 3. the job's outputs for the batch are written to ``.../batch_id=<n>``
    folders. A batch that is replayed after a failure excludes its own earlier
    ledger entries and overwrites its own folders, so restarts neither lose
@@ -38,6 +40,7 @@ from reelmetrics.session import checkpoint_dir
 from reelmetrics.sources import deliveries
 
 FILE_BUCKETS = 256
+MERGED = 16
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -51,6 +54,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    fs, done = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(done)
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with a completed (``_SUCCESS``) folder under ``root``."""
     fs, jpath = _fs(spark, root)
@@ -78,7 +86,9 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
 
 
 def latest_state(spark: SparkSession, root: str, schema, before: int) -> DataFrame | None:
-    """The newest committed state folder with a batch id below ``before``."""
+    """The newest committed state folder with a batch id below ``before``; usually that of the batch just before."""
+    if _complete(spark, batch_path(root, before - 1)):
+        return spark.read.schema(schema).parquet(batch_path(root, before - 1))
     ids = [i for i in committed_batches(spark, root) if i < before]
     if not ids:
         return None
@@ -127,6 +137,35 @@ def file_bucket(col: str = "file_name"):
 LEDGER_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp, file_bucket int"
 
 
+def _ledger_folder(spark: SparkSession, root: str, first: int, size: int) -> list[str]:
+    """The folder with the lines of ``size`` batches from ``first`` on, merged now if it is not there; none if they have no folder."""
+    folder = batch_path(root, first) if size == 1 else f"{root}/merged/batches={size}/first={first}"
+    if _complete(spark, folder):
+        return [folder]
+    part = size // MERGED
+    parts = [path for n in range(MERGED) for path in _ledger_folder(spark, root, first + n * part, part)] if part else []
+    if not parts:
+        return []
+    lines = spark.read.schema(LEDGER_SCHEMA).parquet(*parts)
+    lines.sortWithinPartitions("file_bucket", "file_name", "line_no").write.mode("overwrite").parquet(folder)
+    return [folder]
+
+
+def ledger_folders(spark: SparkSession, root: str, before: int) -> list[str]:
+    """Folders that together hold the lines of all batches below ``before``: less than ``MERGED`` of each size.
+
+    Batches below the current one are final, so their merged folders are too. The merged
+    batches' own folders stay, but are not read any more.
+    """
+    folders, end, size = [], before, 1
+    while end > 0:
+        while end % (size * MERGED):
+            end -= size
+            folders += _ledger_folder(spark, root, end, size)
+        size *= MERGED
+    return folders
+
+
 def new_lines(batch: DataFrame, batch_id: int, ledger_root: str) -> DataFrame:
     """The batch's delivered lines not taken by any earlier batch, each once, earliest copy.
 
@@ -138,9 +177,10 @@ def new_lines(batch: DataFrame, batch_id: int, ledger_root: str) -> DataFrame:
     _claim(spark, ledger_root)
     lines = deliveries.earliest_copies(batch).withColumn("file_bucket", file_bucket())
     buckets = [r.file_bucket for r in lines.select("file_bucket").distinct().collect()]
-    earlier = (read_batches(spark, ledger_root, LEDGER_SCHEMA, before=batch_id)
-               .where(F.col("file_bucket").isin(buckets)).select("file_name", "line_no"))
-    fresh = lines.join(earlier, ["file_name", "line_no"], "left_anti")
+    fresh = lines
+    if folders := ledger_folders(spark, ledger_root, batch_id):
+        earlier = spark.read.schema(LEDGER_SCHEMA).parquet(*folders).where(F.col("file_bucket").isin(buckets))
+        fresh = lines.join(earlier.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     # Sorting by bucket clusters each file's lines, so later lookups skip row groups.
     _write(fresh.sortWithinPartitions("file_bucket", "file_name", "line_no"), ledger_root, batch_id)
     return spark.read.schema(LEDGER_SCHEMA).parquet(batch_path(ledger_root, batch_id))

@@ -143,3 +143,19 @@ def test_a_replayed_batch_rewrites_the_same_output(spark, tmp_path, odd_dir):
     handler(second, 1)  # the same batch again, as after a failure before its commit
     assert_same_rows(spark_rows(streams.ingested_ratings(spark, out)), before)
     assert_same_rows(before, spark_rows(deliveries.parse_rating_lines(lines)))
+
+
+def test_a_batch_opens_few_ledger_folders_and_still_knows_every_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MERGED", 3)
+    root = str(tmp_path / "ledger")
+    # Made-up lines: batch n brings line n of one file. Batch 4 never came.
+    rows = [("ratings-01.data", n, f"line {n}", dt.datetime(2020, 1, 1) + dt.timedelta(hours=n)) for n in range(15)]
+    schema = "file_name string, line_no bigint, line string, received_at timestamp"
+    for n in range(14):
+        if n != 4:
+            assert streams.new_lines(spark.createDataFrame(rows[n:n + 1], schema), n, root).count() == 1
+    folders = streams.ledger_folders(spark, root, 14)
+    assert [f.removeprefix(root) for f in folders] == [
+        "/batch_id=13", "/batch_id=12", "/merged/batches=3/first=9", "/merged/batches=9/first=0"]
+    for _ in range(2):  # the second time as after a failure
+        assert {r.line_no for r in streams.new_lines(spark.createDataFrame(rows, schema), 14, root).collect()} == {4, 14}
