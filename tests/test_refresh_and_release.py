@@ -87,6 +87,14 @@ def test_lines_of_one_delivery_are_numbered_in_many_blocks(spark):
     assert [r.pos for r in got] == list(range(1, 2001))
 
 
+def test_spread_join_never_broadcasts_the_copies(spark):
+    large = spark.range(100).select(F.col("id").alias("film"), F.col("id").alias("user"))
+    small = spark.range(10).withColumnRenamed("id", "film")
+    for how in ("inner", "left"):
+        plan = spread_join(large, small, ["film"], "user", how)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_spread_join_equals_a_plain_join(spark):
     large = spark.range(500).select((F.col("id") % 7 % 3).alias("film"), F.col("id").alias("user"))
     small = spark.createDataFrame([(0, "a"), (1, "b")], "film long, name string")
