@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics import jobs
 from reelmetrics.plans import models, splits
-from reelmetrics.plans.similarity import approx_similar_films, film_similarity_top_k
+from reelmetrics.plans.similarity import _dominant_raters, approx_similar_films, film_similarity_top_k
 
 
 def _valid(data_dir):
@@ -110,6 +110,24 @@ def test_similarity_chunking_does_not_change_the_answer(spark, sf0001):
            [(r.item_id, r.rank, r.neighbor_id, r.co_raters) for r in sorted(chunked, key=key)]
 
 
+def test_similarity_looks_up_raters_of_nearly_every_film(spark):
+    # Made-up ratings: raters 0 and 1 rate all 40 films, the others six films each.
+    stars = {(u, i): (u * 7 + i * 3) % 5 + 1 for u in range(60) for i in range(40) if u < 2 or (i - u) % 40 < 6}
+    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in stars.items()], "user_id long, item_id long, rating int")
+    degree = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_u"))
+    assert _dominant_raters(degree, 4)[:2] == [0, 1]
+    norm = {i: sum(r * r for (_, j), r in stars.items() if j == i) ** 0.5 for i in range(40)}
+    expected = {}
+    for a in range(40):
+        for b in range(40):
+            both = [u for u in range(60) if (u, a) in stars and (u, b) in stars]
+            if a != b and len(both) >= 5:
+                expected[a, b] = (len(both), sum(stars[u, a] * stars[u, b] for u in both) / norm[a] / norm[b])
+    got = {(r.item_id, r.neighbor_id): (r.co_raters, r.similarity) for r in film_similarity_top_k(ratings, k=40).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[p][0] == expected[p][0] and abs(got[p][1] - expected[p][1]) < 1e-12 for p in got)
+
+
 def test_recommendations_skip_rated_films(spark, sf0001):
     recs = jobs.recommend_films(spark, sf0001)
     ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
