@@ -36,3 +36,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     schemas = re.findall(r"ratings\.parquet\].*?ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all(s == "struct<item_id:bigint,rating:int>" for s in schemas)
     assert "PushedFilters: [IsNotNull(rating)" in plan
+
+
+def test_quarantine_never_broadcasts_the_copied_catalogue(spark, sf001):
+    plan = jobs.quarantine_ratings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_copy" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
