@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.columns import lacks_legacy_year
-from reelmetrics.operators.ranking import top_k, top_k_per_group
+from reelmetrics.operators.ranking import spread_rows, top_k, top_k_per_group
 from reelmetrics.operators.stats import population_stddev, rating_stats, roll_up_stats
 from reelmetrics.plans.inputs import explode_genres, film_catalog, rating_rows, viewer_rows
 from reelmetrics.session import checkpoint_dir
@@ -246,7 +246,8 @@ def top_genres_by_user(ratings, films, genres, k: int = 5) -> DataFrame:
 
 def last_genres_by_user_from(inputs: ReportInputs, k: int = 3) -> DataFrame:
     rows = inputs.ratings.where(F.col("ts").isNotNull()).select("user_id", "item_id", "ts")
-    expanded = explode_genres(rows.join(inputs.catalog.select("item_id", "genre_entries"), "item_id"))
+    tagged = rows.join(inputs.catalog.select("item_id", "genre_entries"), "item_id")
+    expanded = explode_genres(spread_rows(tagged, inputs.ratings.count(), ["user_id", "item_id", "ts"]))
     ranked = top_k_per_group(expanded, ["user_id"],
                              [F.desc("ts"), F.asc("item_id"), F.asc("genre_id")], k)
     return ranked.select("user_id", "rank", "genre", "item_id", "ts")

@@ -4,8 +4,11 @@ columns a query uses, and no plan falls back to Python rows or pair-everything j
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmetrics import jobs
+from reelmetrics.operators.ranking import spread_rows
+from reelmetrics.plans.reports import last_genres_by_user
 
 TOP_K_REPORTS = ["top_films_by_genre", "top_genres_by_user", "top_films_by_age", "top_films_by_gender",
                  "most_discussed_films_by_occupation", "top_films_by_year_genre",
@@ -42,3 +45,17 @@ def test_quarantine_never_broadcasts_the_copied_catalogue(spark, sf001):
     plan = jobs.quarantine_ratings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_copy" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_top_k_of_large_tables_sorts_in_many_small_tasks(spark, sf0001):
+    films, genres = (jobs.RatingsWarehouse(spark, sf0001).table(name) for name in ("films", "genres"))
+    n = F.col("id")
+    ratings = spark.range(1 << 20).select(n.alias("user_id"), (n % 9).alias("item_id"), F.lit(3).alias("rating"), n.alias("ts"), n.alias("seq"))
+    for df in (last_genres_by_user(ratings, films, genres),):
+        assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spread_rows_grows_the_tasks_with_the_table(spark):
+    rows = spark.range(1000)
+    assert spread_rows(rows, 1000, ["id"], rows_per_task=10).rdd.getNumPartitions() >= 100
+    assert spread_rows(rows, 1000, ["id"]) is rows
