@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.operators.ranking import top_k_per_group
+from reelmetrics.operators.ranking import spread_rows, top_k_per_group
 from reelmetrics.plans.inputs import rating_rows, viewer_rows
 
 SEGMENT = ["age_band", "gender", "occupation"]
@@ -23,7 +23,8 @@ def weighted_rating_sample(ratings: DataFrame, viewers: DataFrame, size: int = 1
     rows = rating_rows(ratings).select("seq", "user_id", "item_id", "rating")
     sizes = (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).join(segments, "user_id")
              .groupBy(*SEGMENT).agg(F.sum("n").alias("n")))
-    drawn = top_k_per_group(rows.join(segments, "user_id").withColumn("_draw", F.xxhash64(F.lit(seed), "seq")), SEGMENT, [F.asc("_draw"), F.asc("seq")], size)
+    placed = spread_rows(rows.join(segments, "user_id"), ratings.count(), ["seq"])
+    drawn = top_k_per_group(placed.withColumn("_draw", F.xxhash64(F.lit(seed), "seq")), SEGMENT, [F.asc("_draw"), F.asc("seq")], size)
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"d.{c}")) for c in SEGMENT]
     return drawn.alias("d").join(sizes.alias("s"), same).select(
         "seq", "user_id", "item_id", "rating", *(f"d.{c}" for c in SEGMENT), (F.col("n") / F.least("n", F.lit(size))).alias("weight"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmetrics import jobs
 from reelmetrics.operators.ranking import spread_rows
 from reelmetrics.plans.reports import last_genres_by_user
+from reelmetrics.plans.sampling import weighted_rating_sample
 
 TOP_K_REPORTS = ["top_films_by_genre", "top_genres_by_user", "top_films_by_age", "top_films_by_gender",
                  "most_discussed_films_by_occupation", "top_films_by_year_genre",
@@ -48,10 +49,10 @@ def test_quarantine_never_broadcasts_the_copied_catalogue(spark, sf001):
 
 
 def test_top_k_of_large_tables_sorts_in_many_small_tasks(spark, sf0001):
-    films, genres = (jobs.RatingsWarehouse(spark, sf0001).table(name) for name in ("films", "genres"))
+    films, genres, viewers = (jobs.RatingsWarehouse(spark, sf0001).table(name) for name in ("films", "genres", "viewers"))
     n = F.col("id")
     ratings = spark.range(1 << 20).select(n.alias("user_id"), (n % 9).alias("item_id"), F.lit(3).alias("rating"), n.alias("ts"), n.alias("seq"))
-    for df in (last_genres_by_user(ratings, films, genres),):
+    for df in (last_genres_by_user(ratings, films, genres), weighted_rating_sample(ratings, viewers)):
         assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
 
