@@ -60,3 +60,8 @@ def test_spread_rows_grows_the_tasks_with_the_table(spark):
     rows = spark.range(1000)
     assert spread_rows(rows, 1000, ["id"], rows_per_task=10).rdd.getNumPartitions() >= 100
     assert spread_rows(rows, 1000, ["id"]) is rows
+
+
+def test_refreshed_reports_read_merged_tables(spark, sf0001):
+    files = jobs.refresh_reports(spark, sf0001).inputFiles()
+    assert files and not [f for f in files if "_lines" in f]
