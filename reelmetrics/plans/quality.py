@@ -65,10 +65,12 @@ def _with_reasons(ratings: DataFrame, films: DataFrame, viewers: DataFrame) -> D
     # Only content that occurs more than once can repeat.
     first_seq = (ratings.groupBy(*CONTENT).agg(F.min("seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > 1).drop("_n"))
+    # Viewers and repeats grow with the ratings, and once compressed they look small enough for a broadcast
+    # through the driver long after they are too large for one. A sort-merge join keeps them in the tasks.
     known = spread_join(ratings, _known_ids(films, "item_id", "_known_film"), ["item_id"], "user_id", "left")
-    tagged = (known.join(_known_ids(viewers, "user_id", "_known_user"), "user_id", "left")
+    tagged = (known.join(_known_ids(viewers, "user_id", "_known_user").hint("merge"), "user_id", "left")
               .join(first_seq.withColumnRenamed("user_id", "_u").withColumnRenamed("item_id", "_i")
-                    .withColumnRenamed("rating", "_r").withColumnRenamed("ts", "_t"),
+                    .withColumnRenamed("rating", "_r").withColumnRenamed("ts", "_t").hint("merge"),
                     (F.col("user_id").eqNullSafe(F.col("_u")) & F.col("item_id").eqNullSafe(F.col("_i"))
                      & F.col("rating").eqNullSafe(F.col("_r")) & F.col("ts").eqNullSafe(F.col("_t"))),
                     "left"))

@@ -48,6 +48,11 @@ def test_quarantine_never_broadcasts_the_copied_catalogue(spark, sf001):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_quarantine_broadcasts_nothing_that_grows_with_the_ratings(spark, sf001):
+    plan = _plan(jobs.quarantine_ratings(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_top_k_of_large_tables_sorts_in_many_small_tasks(spark, sf0001):
     films, genres, viewers = (jobs.RatingsWarehouse(spark, sf0001).table(name) for name in ("films", "genres", "viewers"))
     n = F.col("id")
