@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelmetrics.operators.joins import home_column, local_joins
 from reelmetrics.operators.positions import dense_positions, group_positions, order_statistics
 from reelmetrics.operators.ranking import ranked_lists, top_k, top_k_per_group
 from reelmetrics.operators.sessions import gap_sessions
@@ -131,3 +132,17 @@ def test_change_versions_do_not_depend_on_buckets(spark):
     for width in (1, 7, 1000):
         got = change_versions(df, "user_id", ["t"], ["v"], F.floor(F.col("t") / width))
         assert sorted((r.user_id, r.t, r.version) for r in got.collect()) == expected
+
+
+def test_a_table_stays_in_its_homes_when_small_tables_join_it(spark):
+    home = home_column(spark, "user_id", 7)
+    pairs = spark.range(3000).selectExpr("id % 500 user_id", "id % 11 item_id").distinct().withColumn("home", home).repartition(7, "home")
+    sent = pairs.select("home", "item_id").distinct().withColumn("v", F.col("item_id") * 2).repartition(7, "home")
+    assert all(pairs.rdd.glom().map(len).collect())  # no task is empty
+    with local_joins(spark):
+        sums = pairs.join(sent.hint("shuffle_hash"), ["home", "item_id"]).groupBy("home", "user_id").agg(F.sum("v").alias("v"))
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        got = {r.user_id: r.v for r in sums.collect()}
+    by_home = [line for line in plan.splitlines() if "Exchange hashpartitioning(home" in line]
+    assert by_home and all("REPARTITION_BY_NUM" in line for line in by_home)
+    assert got == {u: sum(2 * i for i in {n % 11 for n in range(u, 3000, 500)}) for u in range(500)}
