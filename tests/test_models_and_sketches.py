@@ -136,6 +136,11 @@ def test_recommendations_skip_rated_films(spark, sf0001):
     assert all(r.k == r.n <= 10 for r in per_user)
 
 
+def test_recommendations_shuffle_only_the_chosen_films(spark, sf0001):
+    plan = jobs.recommend_films(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "similarity" not in plan and "ratings.parquet" not in plan
+
+
 def test_recommendations_match_a_plain_python_computation(spark, sf0001):
     import pandas as pd
 
