@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.functions.columns import lacks_legacy_year
 from reelmetrics.operators.joins import spread_join
-from reelmetrics.operators.ranking import spread_rows, top_k, top_k_per_group
+from reelmetrics.operators.ranking import spread_rows, top_k, top_k_of_many_groups, top_k_per_group
 from reelmetrics.operators.stats import population_stddev, rating_stats, roll_up_stats
 from reelmetrics.plans.inputs import explode_genres, film_catalog, rating_rows, viewer_rows
 from reelmetrics.session import checkpoint_dir
@@ -262,9 +262,10 @@ def top_genres_by_user(ratings, films, genres, k: int = 5) -> DataFrame:
 
 def last_genres_by_user_from(inputs: ReportInputs, k: int = 3) -> DataFrame:
     rows = inputs.ratings.where(F.col("ts").isNotNull()).select("user_id", "item_id", "ts")
-    expanded = explode_genres(spread_rows(inputs.with_genres(rows), inputs.size, ["user_id", "item_id", "ts"]))
-    ranked = top_k_per_group(expanded, ["user_id"],
-                             [F.desc("ts"), F.asc("item_id"), F.asc("genre_id")], k)
+    tagged = inputs.with_genres(rows).withColumn("_part", F.pmod(F.xxhash64("item_id", "ts"), F.lit(256)))
+    expanded = explode_genres(spread_rows(tagged, inputs.size, ["user_id", "_part"]))
+    ranked = top_k_of_many_groups(expanded, ["user_id"], "_part",
+                                  [F.desc("ts"), F.asc("item_id"), F.asc("genre_id")], k, inputs.size)
     return ranked.select("user_id", "rank", "genre", "item_id", "ts")
 
 

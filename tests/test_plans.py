@@ -61,6 +61,17 @@ def test_top_k_of_large_tables_sorts_in_many_small_tasks(spark, sf0001):
         assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_last_genres_of_many_raters_are_ranked_in_many_small_tasks(spark, sf0001):
+    films, genres = (jobs.RatingsWarehouse(spark, sf0001).table(name) for name in ("films", "genres"))
+    n = F.col("id")
+    ratings = spark.range(1 << 20).select((n % 3).alias("user_id"), (n % 9 + 1).alias("item_id"), F.lit(3).alias("rating"), n.alias("ts"), n.alias("seq"))
+    newest = last_genres_by_user(ratings, films, genres)
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\w+, \d+\), ENSURE_REQUIREMENTS", plan)
+    few = last_genres_by_user(ratings.where(F.col("ts") > (1 << 20) - 100), films, genres)
+    assert newest.count() == 9 and sorted(newest.collect()) == sorted(few.collect())
+
+
 def test_spread_rows_grows_the_tasks_with_the_table(spark):
     rows = spark.range(1000)
     assert spread_rows(rows, 1000, ["id"], rows_per_task=10).rdd.getNumPartitions() >= 100
