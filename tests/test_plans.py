@@ -72,6 +72,12 @@ def test_last_genres_of_many_raters_are_ranked_in_many_small_tasks(spark, sf0001
     assert newest.count() == 9 and sorted(newest.collect()) == sorted(few.collect())
 
 
+def test_report_documents_are_put_together_where_their_entries_were_ranked(spark, sf0001):
+    entries, documents = (getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+                          for name in ("all_reports", "report_documents"))
+    assert documents.count("Exchange hashpartitioning") == entries.count("Exchange hashpartitioning")
+
+
 def test_spread_rows_grows_the_tasks_with_the_table(spark):
     rows = spark.range(1000)
     assert spread_rows(rows, 1000, ["id"], rows_per_task=10).rdd.getNumPartitions() >= 100
