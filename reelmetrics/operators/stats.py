@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmetrics.operators.ranking import ROWS_PER_TASK, spread_rows
+
 
 def mean(sum_col: Column, count_col: Column) -> Column:
     """sum / count as a double, computed once from the exact integer totals."""
@@ -38,6 +40,18 @@ def roll_up_stats(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
             .withColumn("avg_rating", mean(F.col("rating_sum"), F.col("rating_count"))))
 
 
+def roll_up_many(stats: DataFrame, within: Sequence[str], keys: Sequence[str], rows: int) -> DataFrame:
+    """``roll_up_stats`` to ``keys`` that may be nearly as many as the ``rows`` ratings behind ``stats``.
+
+    A plain roll-up deals the keys to a fixed number of tasks, which grow with the table; here their number grows
+    instead. Totals are first added up by ``within``, the finer keys that ``stats`` is dealt by, so that few rows move.
+    """
+    if rows <= ROWS_PER_TASK:
+        return roll_up_stats(stats, keys)
+    partial = roll_up_stats(stats, within).drop("avg_rating")
+    return roll_up_stats(spread_rows(partial, rows, keys), keys)
+
+
 def population_stddev(n: Column, total: Column, squares: Column) -> Column:
     """Population standard deviation from exact count, sum and sum of squares.
 

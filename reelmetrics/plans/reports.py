@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from reelmetrics.functions.columns import lacks_legacy_year
 from reelmetrics.operators.joins import spread_join
 from reelmetrics.operators.ranking import spread_rows, top_k, top_k_of_many_groups, top_k_per_group
-from reelmetrics.operators.stats import population_stddev, rating_stats, roll_up_stats
+from reelmetrics.operators.stats import population_stddev, rating_stats, roll_up_many, roll_up_stats
 from reelmetrics.plans.inputs import explode_genres, film_catalog, rating_rows, viewer_rows
 from reelmetrics.session import checkpoint_dir
 
@@ -287,7 +287,7 @@ def _titles_by_segment(inputs: ReportInputs, segment: str, stats: DataFrame | No
     if segment == "age_band":
         stats = stats.where(F.col("age_band").isNotNull())
     titled = stats.join(inputs.catalog.select("item_id", "title"), "item_id")
-    return roll_up_stats(titled, [segment, "title"])
+    return roll_up_many(titled, [segment, "item_id", "title"], [segment, "title"], inputs.size)
 
 
 def _genres_by_segment(inputs: ReportInputs, segment: str, stats: DataFrame | None = None) -> DataFrame:

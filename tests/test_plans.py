@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics import jobs
 from reelmetrics.operators.ranking import spread_rows
-from reelmetrics.plans.reports import last_genres_by_user
+from reelmetrics.plans.reports import last_genres_by_user, top_films_by_occupation
 from reelmetrics.plans.sampling import weighted_rating_sample
 
 TOP_K_REPORTS = ["top_films_by_genre", "top_genres_by_user", "top_films_by_age", "top_films_by_gender",
@@ -72,6 +72,18 @@ def test_last_genres_of_many_raters_are_ranked_in_many_small_tasks(spark, sf0001
     assert newest.count() == 9 and sorted(newest.collect()) == sorted(few.collect())
 
 
+def test_many_titles_are_added_up_in_many_small_tasks(spark, sf0001):
+    films, viewers = (jobs.RatingsWarehouse(spark, sf0001).table(name) for name in ("films", "viewers"))
+    n = F.col("id")
+    # Every 350 ratings repeat the same raters, films and stars, so the means are the same for any number of repeats.
+    many, few = (top_films_by_occupation(spark.range(350 * repeats).select(
+        (n % 50 + 1).alias("user_id"), (n % 7 + 1).alias("item_id"), (n % 5 + 1).cast("int").alias("rating")), films, viewers) for repeats in (1500, 1))
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(occupation#\w+, title#\w+, \d+\), ENSURE_REQUIREMENTS", plan)
+    rows = [sorted(df.select("occupation", "rank", "title", "avg_rating").collect()) for df in (many, few)]
+    assert rows[0] and rows[0] == rows[1]
+
+
 def test_report_documents_are_put_together_where_their_entries_were_ranked(spark, sf0001):
     entries, documents = (getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
                           for name in ("all_reports", "report_documents"))
